@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import os
 from decimal import Decimal
-from zoneinfo import ZoneInfo
 
 import duckdb
 
@@ -43,8 +42,7 @@ def _norm(v, tz):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=tz)
+        # PySpark hands TIMESTAMP values back as naive local (process) time.
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, dt.date):
         return v.isoformat()
@@ -62,7 +60,7 @@ def _key(row):
 
 
 def spark_rows(df) -> list[tuple]:
-    tz = ZoneInfo(df.sparkSession.conf.get("spark.sql.session.timeZone"))
+    tz = None
     return sorted((tuple(_norm(v, tz) for v in r) for r in df.collect()), key=_key)
 
 
