@@ -35,41 +35,63 @@ def union_tagged(parts: dict[str, DataFrame], key: Column | str, payload: dict[s
     return out
 
 
-def dense_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
-    """Add ``pos``: the 1-based position of each row in a total ``order``.
-
-    Positions are distinct and consecutive.  No window without a partition
-    key is used, so no task ever holds all rows:
-
-    1. a global sort range-partitions the rows; ``monotonically_increasing_id``
-       then encodes (partition, index in partition);
+def dense_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    pos: str = "pos",
+    groups: Sequence[str] = (),
+    ordered_output: bool = True,
+) -> DataFrame:
+    """Add ``pos``: the 1-based position of each row in a total ``order``,
+    counted separately within each combination of ``groups`` if given.
+
+    Positions are distinct and consecutive.  No window spans a whole group
+    or the whole table, so no task ever holds all rows of a hot group:
+
+    1. a global sort by ``(*groups, *order)`` range-partitions the rows, and
+       ``monotonically_increasing_id`` encodes (partition, index in it);
     2. the sorted rows are checkpointed so every later step sees the same
        partitioning;
-    3. per-partition row counts (one row per partition) give each partition
-       its offset, and the offsets are broadcast back.
+    3. row counts per (partition, group) - at most one row per partition
+       plus one per group - give each slice its offset, which is joined back.
 
-    Rows are returned in ``pos`` order.  ``order`` must be total (no ties)
-    for the positions to be deterministic.
+    With ``ordered_output`` the rows are returned in ``(*groups, pos)``
+    order.  ``order`` must be total within a group for deterministic
+    positions.
     """
-    sorted_rows = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    fixed = cut_lineage(sorted_rows)
-    part = F.shiftright(F.col("__mid"), _ROW_BITS)
-    sizes = fixed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__part", "__offset")
-    local = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (
-        fixed.withColumn("__part", part)
-        .join(F.broadcast(offsets), "__part")
-        .withColumn(pos, (F.col("__offset") + local + 1).cast("bigint"))
-        .drop("__part", "__offset", "__mid")
-        .orderBy(pos)
+    groups = list(groups)
+    sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    sorted_rows = df.orderBy(*sort_cols).withColumn("__mid", F.monotonically_increasing_id())
+    fixed = cut_lineage(sorted_rows).withColumn(
+        "__part", F.shiftright(F.col("__mid"), _ROW_BITS)
+    ).withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+
+    # One row per (partition, group) slice: its size and first local index.
+    slices = fixed.groupBy(
+        F.col("__part").alias("__spart"), *[F.col(g).alias(f"__s_{g}") for g in groups]
+    ).agg(F.count(F.lit(1)).alias("__size"), F.min("__local").alias("__first"))
+    earlier = Window.partitionBy(*[f"__s_{g}" for g in groups]).orderBy("__spart").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    if not groups:
+        earlier = Window.orderBy("__spart").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0))).drop(
+        "__size"
+    )
+    if not groups:
+        slices = F.broadcast(slices)  # one row per partition of the sort
+    cond = [F.col("__part") == F.col("__spart")] + [
+        F.col(g).eqNullSafe(F.col(f"__s_{g}")) for g in groups
+    ]
+    result = (
+        fixed.join(slices, cond, "inner")
+        .withColumn(pos, (F.col("__offset") + F.col("__local") - F.col("__first") + 1).cast("bigint"))
+        .drop("__mid", "__part", "__local", "__spart", "__first", "__offset",
+              *[f"__s_{g}" for g in groups])
     )
+    if ordered_output:
+        result = result.orderBy(*[F.col(g).asc_nulls_first() for g in groups], pos)
+    return result
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
