@@ -3,14 +3,15 @@
 ``null_skipping_mean`` is the mergeable (sum, count) mean: it skips nulls
 and gives NaN, not null, when there is no value.  As a column expression
 it is a native partial aggregate.  For SQL callers it is also registered
-as a named aggregate that merges (sum, count) partials: the query first
-computes partials per input partition natively, so the Python aggregate
-only ever sees one small row per partition.
+as a named aggregate that merges (sum, count) buffers: the query fills the
+buffer with native partial aggregation, so the Python aggregate only ever
+sees buffers, never the rows themselves.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +20,14 @@ from ..sources.json_lines import json_integer, json_string, parse_json_lines
 PERSON_FIELDS = ["emp_id", "name", "age", "salary", "dept", "address"]
 MEAN_FUNCTION = "null_skipping_mean"
 
-# Mean salary through the registered aggregate; partials per input
-# partition keep every task's share small.
+# Mean salary through the registered aggregate.  The (sum, count) buffer is
+# filled by native partial aggregation in every task; the registered
+# aggregate merges buffers and evaluates the mean, so it never sees rows.
 AVERAGE_SALARY_SQL = """
-WITH partials AS (
-  SELECT sum(salary) AS s, count(salary) AS c
-  FROM {view}
-  GROUP BY spark_partition_id()
+WITH buffers AS (
+  SELECT sum(salary) AS s, count(salary) AS c FROM {view}
 )
-SELECT {fn}(s, c) AS average FROM partials
+SELECT {fn}(s, c) AS average FROM buffers
 """
 
 
@@ -61,12 +61,14 @@ def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 def register_mean(spark: SparkSession, name: str = MEAN_FUNCTION) -> str:
     """Register the (sum, count) merging mean as SQL aggregate ``name``."""
 
-    def merge_mean(s: pd.Series, c: pd.Series) -> float:
-        total = s.dropna().sum()
-        count = c.dropna().sum()
+    def merge_mean(s: pa.Array, c: pa.Array) -> float:
+        total = pc.sum(s).as_py() or 0
+        count = pc.sum(c).as_py() or 0
         return float(total) / float(count) if count else float("nan")
 
-    fn = F.pandas_udf(merge_mean, "double")
+    # An Arrow aggregate keeps NaN as a value (a pandas one would turn it
+    # into null on the way back).
+    fn = F.arrow_udf(merge_mean, "double")
     spark.udf.register(name, fn)
     return name
 
