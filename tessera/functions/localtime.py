@@ -28,19 +28,17 @@ def parse_local_time(text: Column | str, offset_seconds: int = 8 * 3600) -> Colu
     """Epoch seconds of a local date-time text at a fixed UTC offset.
 
     Null when the text does not have the expected shape or names an
-    impossible date or time.
+    impossible date or time.  One pattern check and one rewrite to the
+    canonical ``yyyy-MM-dd HH:mm:ss`` form feed a strict parse that also
+    rejects impossible dates.
     """
     col = F.col(text) if isinstance(text, str) else text
-    day = F.regexp_extract(col, LOCAL_START_PATTERN, 1)
-    hm = F.regexp_extract(col, LOCAL_START_PATTERN, 2)
-    sec = F.regexp_extract(col, LOCAL_START_PATTERN, 3)
-    full = F.concat(
-        day, F.lit(" "), hm,
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.lit(_offset_text(offset_seconds)),
+    canonical = F.regexp_replace(col, LOCAL_START_PATTERN, "$1 $2$3")
+    padded = F.when(F.length(canonical) == 16, F.concat(canonical, F.lit(":00"))).otherwise(canonical)
+    ts = F.try_to_timestamp(
+        F.concat(padded, F.lit(_offset_text(offset_seconds))), F.lit("yyyy-MM-dd HH:mm:ssXXX")
     )
-    ts = F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    return F.when(day != "", F.unix_seconds(ts))
+    return F.when(F.regexp_like(col, F.lit(LOCAL_START_PATTERN)), F.unix_seconds(ts))
 
 
 def local_wall_clock(epoch_seconds: Column | str, offset_seconds: int = 8 * 3600) -> Column:

@@ -53,16 +53,18 @@ def tokenize(line: Column | str, mode: str = "tokens") -> Column:
     raise ValueError(f"unknown tokenizer mode {mode!r}; expected one of {TOKEN_MODES}")
 
 
-def split_fields(line: Column | str, sep: str = ",") -> Column:
+def split_fields(line: Column | str, sep: str = ",", limit: int = -1) -> Column:
     """Positional fields of a delimited line, without quoting rules.
 
     Trailing separators are removed first, then the line is split at every
     separator; leading and inner empty fields are kept, so ``a,,b`` has three
     fields and ``a,b,c,`` has three.  An empty line has one empty field.
+    With a positive ``limit`` the last element holds the unsplit rest, so
+    long trailing fields that are never used are not split.
     """
     col = F.col(line) if isinstance(line, str) else line
     esc = "\\" + sep if sep in r"\^$.|?*+()[]{}" else sep
-    return F.split(F.regexp_replace(col, f"{esc}+\\z", ""), esc)
+    return F.split(F.rtrim(col, F.lit(sep)), esc, limit)
 
 
 def char_length(text: Column | str) -> Column:

@@ -6,15 +6,17 @@ recipe (a running maximum of ``end`` over all earlier rows of the key)
 needs every row of a key in one task, which breaks on a hot key.  Here the
 running maximum is computed as a two-level prefix scan instead:
 
-1. rows are split into ``(key, time chunk)`` partitions and scanned locally;
-2. a small per-chunk summary (greatest end, last local island start) is
-   scanned per key to carry state from earlier chunks;
-3. the carried state is joined back and each row learns its island start.
+1. rows are split into ``(key, time chunk)`` partitions and merged locally
+   into pieces (one per local island), a partial aggregate;
+2. the pieces are checkpointed, so the input is scanned and shuffled once
+   although two later steps read the pieces;
+3. a per-chunk summary of the pieces (greatest end, last piece start) is
+   scanned per key to carry state from earlier chunks - one row per chunk;
+4. the carried state is joined back to the pieces, each piece learns its
+   island start, and pieces are aggregated into islands.
 
 A key that holds a large share of all rows is therefore spread over as
-many tasks as it has chunks, and the only per-key work is the scan of the
-chunk summary (one row per chunk).  The final aggregation is partial
-(map-side) so a very large island does not gather its rows in one task.
+many tasks as it has chunks, and no step holds a whole key's rows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import cut_lineage
+
 DEFAULT_CHUNK_SECONDS = 3600
 
 _CHUNK = "__chunk"
@@ -34,15 +38,16 @@ _CARRY_OPEN = "__carry_open"
 _TRUE_OPEN = "__chunk_open"
 
 
-def assign_islands(
+def merge_intervals(
     df: DataFrame,
     keys: Sequence[str],
     start: str,
     end: str,
-    island: str = "island_start",
+    sums: Sequence[str] = (),
     chunk_size: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
-    """Add column ``island``: the earliest start of the row's island.
+    """One row per island: ``keys``, ``start`` (earliest), ``end`` (greatest)
+    and the sum of each column in ``sums``.
 
     ``start`` and ``end`` are integer columns with ``start <= end``; rows
     with equal keys (compared null-safely) and touching or overlapping
@@ -50,8 +55,11 @@ def assign_islands(
     time chunks used to spread one key over several tasks.
     """
     keys = list(keys)
+    sums = list(sums)
     s, e = F.col(start), F.col(end)
-    rows = df.withColumn(_CHUNK, F.floor(s / F.lit(chunk_size)))
+    rows = df.select(*keys, start, end, *sums).withColumn(
+        _CHUNK, F.floor(s / F.lit(chunk_size)).cast("long")
+    )
 
     local = Window.partitionBy(*keys, _CHUNK).orderBy(start)
     rows = rows.withColumn(
@@ -61,12 +69,17 @@ def assign_islands(
     rows = rows.withColumn(
         _LAST_OPEN,
         F.max(F.when(opens_locally, s)).over(local.rowsBetween(Window.unboundedPreceding, 0)),
-    ).drop(_LOCAL_PREV_END)
+    )
+    pieces = cut_lineage(
+        rows.groupBy(*keys, _CHUNK, _LAST_OPEN).agg(
+            F.max(e).alias(end), *[F.sum(c).alias(c) for c in sums]
+        )
+    )
 
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        rows.groupBy(*keys, _CHUNK)
-        .agg(F.max(e).alias("__chunk_end"), F.max(_LAST_OPEN).alias("__chunk_last_open"))
+        pieces.groupBy(*keys, _CHUNK)
+        .agg(F.max(end).alias("__chunk_end"), F.max(_LAST_OPEN).alias("__chunk_last_open"))
         .withColumn(_CARRY_END, F.max("__chunk_end").over(earlier))
     )
     summary = summary.withColumn(
@@ -83,30 +96,12 @@ def assign_islands(
         _CARRY_OPEN,
     )
 
-    cond = [rows[k].eqNullSafe(summary[f"__s_{k}"]) for k in keys]
-    cond.append(rows[_CHUNK] == summary["__s_chunk"])
-    joined = rows.join(summary, cond, "inner")
+    cond = [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in keys]
+    cond.append(F.col(_CHUNK).eqNullSafe(F.col("__s_chunk")))
     opened_here = F.col(_CARRY_END).isNull() | (F.col(_LAST_OPEN) > F.col(_CARRY_END))
-    return joined.withColumn(
-        island, F.when(opened_here, F.col(_LAST_OPEN)).otherwise(F.col(_CARRY_OPEN))
-    ).drop(_CHUNK, _LAST_OPEN, _CARRY_END, _CARRY_OPEN, "__s_chunk", *[f"__s_{k}" for k in keys])
-
-
-def merge_intervals(
-    df: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    measures: dict[str, Column] | None = None,
-    chunk_size: int = DEFAULT_CHUNK_SECONDS,
-) -> DataFrame:
-    """One row per island: ``keys``, ``start`` (earliest), ``end`` (greatest)
-    and any extra aggregate ``measures`` (name to aggregate expression)."""
-    measures = measures or {}
-    islands = assign_islands(df, keys, start, end, "__island", chunk_size)
-    aggs = [F.max(end).alias(end)] + [expr.alias(name) for name, expr in measures.items()]
+    island = F.when(opened_here, F.col(_LAST_OPEN)).otherwise(F.col(_CARRY_OPEN))
     return (
-        islands.groupBy(*keys, "__island")
-        .agg(*aggs)
-        .withColumnRenamed("__island", start)
+        pieces.join(summary, cond, "inner")
+        .groupBy(*keys, island.alias(start))
+        .agg(F.max(e).alias(end), *[F.sum(c).alias(c) for c in sums])
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.localtime import format_local_time, local_date, parse_local_time
 from ..functions.text import split_fields
-from .intervals import DEFAULT_CHUNK_SECONDS, assign_islands
+from .intervals import DEFAULT_CHUNK_SECONDS, merge_intervals
 
 LOCAL_OFFSET_SECONDS = 8 * 3600
 MIN_FIELDS = 4
@@ -35,7 +35,19 @@ def field_count(line_col: str = "line"):
 
 def keep_well_formed(lines: DataFrame, line_col: str = "line", min_fields: int = MIN_FIELDS) -> DataFrame:
     """Rows whose line has at least ``min_fields`` fields; columns unchanged."""
-    return lines.where(field_count(line_col) >= min_fields)
+    return lines.where(F.size(split_fields(line_col, ",", min_fields + 1)) >= min_fields)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has
+    cores (a single small file) over all cores before CPU-heavy parsing.
+
+    Large inputs already arrive in many splits and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def classify_stay_lines(lines: DataFrame, line_col: str = "line",
@@ -45,31 +57,35 @@ def classify_stay_lines(lines: DataFrame, line_col: str = "line",
     ``reason`` is null for a line that yields a typed stay, otherwise one of
     ``too_few_fields``, ``bad_start`` or ``bad_minutes`` (checked in that
     order).  Fields are used untrimmed and fields after the fourth ignored.
+
+    The parse is one generated row per line, so a later filter on
+    ``reason`` is applied to the parsed values rather than re-running the
+    parse inside the filter.
     """
-    fields = F.col("__fields")
-    raw_minutes = F.get(fields, 3)
-    out = (
-        lines.withColumn("__fields", split_fields(line_col, ","))
-        .withColumn("user", F.get(fields, 0))
-        .withColumn("location", F.get(fields, 1))
-        .withColumn("start_s", parse_local_time(F.get(fields, 2), offset_seconds))
-        .withColumn("minutes", F.when(
-            F.regexp_like(raw_minutes, F.lit(_MINUTES_PATTERN)), raw_minutes.try_cast("int")
-        ).cast("bigint"))
+    fields = split_fields(line_col, ",", MIN_FIELDS + 1)
+    parsed = F.struct(
+        F.get(fields, 0).alias("user"),
+        F.get(fields, 1).alias("location"),
+        parse_local_time(F.get(fields, 2), offset_seconds).alias("start_s"),
+        F.when(
+            F.regexp_like(F.get(fields, 3), F.lit(_MINUTES_PATTERN)), F.get(fields, 3).try_cast("int")
+        ).cast("bigint").alias("minutes"),
+        F.size(fields).alias("__n"),
     )
+    out = lines.select("*", F.inline(F.array(parsed)))
     reason = (
-        F.when(F.size("__fields") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
+        F.when(F.col("__n") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
         .when(F.col("start_s").isNull(), F.lit(BAD_START))
         .when(F.col("minutes").isNull() | (F.col("minutes") < 0), F.lit(BAD_MINUTES))
     )
-    return out.withColumn("reason", reason).drop("__fields")
+    return out.withColumn("reason", reason).drop("__n")
 
 
 def parse_stay_lines(lines: DataFrame, line_col: str = "line",
                      keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed stays: ``*keep, user, location, start_s, minutes``; repeats kept."""
     return (
-        classify_stay_lines(lines, line_col)
+        classify_stay_lines(spread_small_input(lines), line_col)
         .where(F.col("reason").isNull())
         .select(*keep, "user", "location", "start_s", "minutes")
     )
@@ -79,7 +95,7 @@ def quarantine_stay_lines(lines: DataFrame, line_col: str = "line",
                           keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Lines typed parsing leaves out: ``*keep, line, reason``."""
     return (
-        classify_stay_lines(lines, line_col)
+        classify_stay_lines(spread_small_input(lines), line_col)
         .where(F.col("reason").isNotNull())
         .select(*keep, F.col(line_col).alias("line"), "reason")
     )
@@ -101,19 +117,15 @@ def merge_stays(stays: DataFrame, measure: str = "sum",
     """
     if measure not in ("sum", "span"):
         raise ValueError("measure must be 'sum' or 'span'")
-    islands = assign_islands(stay_end(stays), STAY_KEYS, "start_s", "end_s", "island", chunk_size)
-    agg = islands.groupBy("user", "location", "island").agg(
-        F.sum("minutes").alias("__sum"), F.max("end_s").alias("__end")
-    )
+    islands = merge_intervals(stay_end(stays), STAY_KEYS, "start_s", "end_s", ["minutes"], chunk_size)
     minutes = (
-        F.col("__sum") if measure == "sum"
-        else F.floor((F.col("__end") - F.col("island")) / 60)
+        F.col("minutes") if measure == "sum"
+        else F.floor((F.col("end_s") - F.col("start_s")) / 60)
     ).cast("bigint")
-    return agg.select(
-        "user", "location",
-        F.col("island").alias("start_s"),
+    return islands.select(
+        "user", "location", "start_s",
         minutes.alias("minutes"),
-        format_local_time("island", LOCAL_OFFSET_SECONDS).alias("start_text"),
+        format_local_time("start_s", LOCAL_OFFSET_SECONDS).alias("start_text"),
     )
 
 

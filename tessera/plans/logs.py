@@ -79,7 +79,7 @@ def log_produce(spark: SparkSession, base: str) -> DataFrame:
     lines = stay_ops.keep_well_formed(read_table(spark, base, "stay_lines"))
     messages = lines.select(
         "file_name", "line_no",
-        F.get(split_fields("line", ","), 0).alias("key"),
+        F.get(split_fields("line", ",", 2), 0).alias("key"),
         F.col("line").alias("value"),
     )
     placed = ops.assign_partitions(messages, ops.topic_partitions(log, CHECKINS))

@@ -39,7 +39,7 @@ def count_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_local_time(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct start text of well-formed lines with its epoch second."""
-    start_text = F.get(split_fields("line", ","), 2)
+    start_text = F.get(split_fields("line", ",", ops.MIN_FIELDS + 1), 2)
     return (
         ops.keep_well_formed(_lines(spark, base))
         .select(start_text.alias("start_text"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.localtime import format_local_time, parse_local_time
 from tessera.operators import stays as ops
-from tessera.operators.intervals import assign_islands
+from tessera.operators.intervals import merge_intervals
 
 DAY = "2018-01-01"
 
@@ -137,10 +137,8 @@ def test_islands_match_a_sequential_merge(spark, seed, chunk):
         s = rnd.randint(0, 2000)
         rows.append((k, s, s + rnd.choice([0, 0, 3, 10, 40, 200])))
     df = spark.createDataFrame(rows, "k string, s long, e long").repartition(5)
-    got = assign_islands(df, ["k"], "s", "e", "island", chunk_size=chunk).groupBy("k", "island").agg(
-        F.max("e").alias("e"), F.count(F.lit(1)).alias("n")
-    )
-    assert {(r.k, r.island): (r.e, r.n) for r in got.collect()} == _brute_islands(rows)
+    got = merge_intervals(df.withColumn("n", F.lit(1)), ["k"], "s", "e", ["n"], chunk_size=chunk)
+    assert {(r.k, r.s): (r.e, r.n) for r in got.collect()} == _brute_islands(rows)
 
 
 def test_sum_conserves_minutes_and_span_is_idempotent(spark, data_root):
