@@ -14,9 +14,10 @@ from ..functions.text import TOKEN_MODES, tokenize
 from .relational import dense_positions, top_k
 
 
-def tokens(lines: DataFrame, line: str = "line", mode: str = "tokens") -> DataFrame:
-    """One ``word`` row per token of every line."""
-    return lines.select(F.explode(tokenize(line, mode)).alias("word"))
+def tokens(lines: DataFrame, line: str = "line", mode: str = "tokens",
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """One ``word`` row per token of every line, with the ``keep`` columns."""
+    return lines.select(*keep, F.explode(tokenize(line, mode)).alias("word"))
 
 
 def word_count(lines: DataFrame, line: str = "line", mode: str = "tokens") -> DataFrame:

@@ -1,0 +1,92 @@
+"""Event-time results that are written once, when they can no longer change.
+
+Transactions arrive out of event-time order, and a late one can change
+whether an earlier transaction alerts.  So results are held back until
+the event-time watermark (the newest event time seen, minus the allowed
+lateness) has passed the point after which no new arrival could change
+them, then written exactly once.
+
+Each micro-batch appends its rows to an ``arrived`` table (the durable
+state, keyed by batch id), advances the watermark, and asks ``emit`` for
+the results that became final in ``(previous watermark, watermark]``.
+``emit`` is the batch job restricted to that event-time slice plus its
+look-back, so the stream computes exactly what the batch job computes.
+``flush`` marks the end of a bounded input: everything still pending is
+final.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .runner import BATCH, read_batches, run_stream, write_batch
+
+END_OF_TIME = 2**62
+
+
+class EventTimeFinalizer:
+    """Drives ``emit(arrived, lo, hi)`` from micro-batches.
+
+    ``emit`` returns the result rows that become final when the watermark
+    moves from ``lo`` to ``hi`` (``lo`` is None on the first call).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, event_col: str,
+                 lateness: int, emit: Callable[[DataFrame, int | None, int], DataFrame]):
+        self.spark = spark
+        self.arrived_path = f"{root}/arrived"
+        self.output_path = f"{root}/output"
+        self.progress_path = f"{root}/progress"
+        self.schema = schema
+        self.event_col = event_col
+        self.lateness = lateness
+        self.emit = emit
+
+    def _previous_mark(self, before: int) -> int | None:
+        prog = read_batches(self.spark, self.progress_path, "mark long, batch_id long", before=before)
+        row = prog.agg(F.max("mark")).first()
+        return row[0] if row else None
+
+    def _advance(self, batch_id: int, mark: int | None, previous: int | None) -> None:
+        if mark is not None and (previous is None or mark > previous):
+            arrived = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long",
+                                   before=batch_id + 1).drop(BATCH)
+            out = self.emit(arrived, previous, mark).withColumn("emitted_at", F.current_timestamp())
+            write_batch(out, self.output_path, batch_id)
+        else:
+            mark = previous
+        if mark is not None:
+            write_batch(self.spark.createDataFrame([(mark,)], "mark long"), self.progress_path, batch_id)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch body: store the batch, then emit what became final."""
+        write_batch(batch, self.arrived_path, batch_id)
+        previous = self._previous_mark(batch_id)
+        newest = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long",
+                              before=batch_id + 1).agg(F.max(self.event_col)).first()[0]
+        mark = None if newest is None else newest - self.lateness
+        if previous is not None and mark is not None:
+            mark = max(mark, previous)
+        self._advance(batch_id, mark, previous)
+
+    def run(self, stream: DataFrame, checkpoint: str, **kw):
+        return run_stream(stream, self.process, checkpoint, **kw)
+
+    def flush(self) -> None:
+        """End of input: emit everything still pending, once."""
+        prog = read_batches(self.spark, self.progress_path, "mark long, batch_id long")
+        last = prog.agg(F.max(BATCH)).first()[0]
+        arrived_last = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long").agg(
+            F.max(BATCH)).first()[0]
+        batch_id = max(x for x in (last, arrived_last, -1) if x is not None) + 1
+        previous = self._previous_mark(batch_id)
+        if previous is not None and previous >= END_OF_TIME:
+            return
+        self._advance(batch_id, END_OF_TIME, previous)
+
+    def output(self) -> DataFrame:
+        """Every result written so far."""
+        return self.spark.read.parquet(self.output_path).drop(BATCH)
