@@ -8,7 +8,7 @@ import pytest
 from tessera.plans import sql as statements
 from tests.compare import assert_same_rows
 
-MODULES = ["stays", "txns", "kv", "text", "parties", "readings", "people", "logs", "cells", "keyed"]
+MODULES = ["stays", "txns", "kv", "text", "parties", "readings", "people", "logs", "cells", "keyed", "streams"]
 
 
 def _job(name):
