@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import union_tagged
+from ..sources.sinks import text_lines
 from ..sources.tables import read_table
+from .publish import publish_text
 
 
 def _readings(spark: SparkSession, base: str) -> DataFrame:
@@ -24,7 +26,7 @@ def reading_record(readings: DataFrame):
     )
 
 
-def join_readings_stations(spark: SparkSession, base: str) -> DataFrame:
+def readings_with_stations(spark: SparkSession, base: str) -> DataFrame:
     """Every reading with the name of its station (inner join, exact ids).
 
     A station listed twice yields two rows per reading.  Readings are
@@ -39,6 +41,14 @@ def join_readings_stations(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def join_readings_stations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The station join job: joined readings, also written as
+    ``station_id`` TAB ``name`` TAB ``record`` lines to a new folder."""
+    pairs = readings_with_stations(spark, base)
+    return publish_text(spark, pairs, lambda df: text_lines(df, "station_id", "name", "record"),
+                        "station-join", out)
+
+
 def union_tagged_readings(spark: SparkSession, base: str) -> DataFrame:
     """Stations and readings in one table keyed by station, tagged by kind."""
     r = _readings(spark, base)
@@ -55,7 +65,7 @@ def station_monthly_stats(spark: SparkSession, base: str) -> DataFrame:
     The day text is unpadded year-month-day; ``y-M-d`` reads padded and
     unpadded forms alike.
     """
-    pairs = join_readings_stations(spark, base)
+    pairs = readings_with_stations(spark, base)
     month = F.date_format(F.try_to_date(F.col("day"), "y-M-d"), "yyyy-MM")
     return pairs.withColumn("month", month).groupBy("station_id", "name", "month").agg(
         F.count(F.lit(1)).alias("n"),

@@ -9,6 +9,7 @@ from ..functions import localtime
 from ..functions.text import split_fields
 from ..operators import stays as ops
 from ..sources.tables import read_table
+from .publish import publish_text
 
 DEFAULT_RANGE_PARTITIONS = 16
 
@@ -58,24 +59,33 @@ def format_local_time(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def merge_stays_sum(spark: SparkSession, base: str) -> DataFrame:
-    """Merged stays whose minutes are the sum of their members."""
+def merged_stays_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Merged stays whose minutes are the sum of their members (lazy)."""
     return ops.merge_stays(parse_stay_lines(spark, base), "sum")
 
 
-def merge_stays_span(spark: SparkSession, base: str) -> DataFrame:
-    """Merged stays whose minutes are the elapsed span."""
-    return ops.merge_stays(parse_stay_lines(spark, base), "span")
+def merge_stays_sum(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The merge job: merged stays (sum of minutes), also written as
+    ``user,location,start_text`` TAB ``minutes`` lines to a new folder."""
+    merged = merged_stays_sum(spark, base)
+    return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, "sum"), "merged-stays", out)
+
+
+def merge_stays_span(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merged stays whose minutes are the elapsed span, also written as
+    ``user,location,start_text,minutes`` lines to a new folder."""
+    merged = ops.merge_stays(parse_stay_lines(spark, base), "span")
+    return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, "span"), "merged-spans", out)
 
 
 def location_daily_dwell(spark: SparkSession, base: str) -> DataFrame:
     """Visits, distinct visitors and minutes per location and local day."""
-    return ops.daily_dwell(merge_stays_sum(spark, base))
+    return ops.daily_dwell(merged_stays_sum(spark, base))
 
 
 def user_top_locations(spark: SparkSession, base: str) -> DataFrame:
     """Each user's three locations with the most merged minutes."""
-    return ops.top_locations(merge_stays_sum(spark, base), 3)
+    return ops.top_locations(merged_stays_sum(spark, base), 3)
 
 
 def sequence_stays_per_key(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.text import char_length, contains_literal
 from ..operators import aggregates as agg
 from ..operators import words
+from ..sources.sinks import text_lines
 from ..sources.tables import read_table
+from .publish import publish_text
 
 NEEDLES = ["a", "b"]
 FILTER_NEEDLE = "kato"
@@ -19,14 +21,23 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "socket_lines")
 
 
-def word_count_tokens(spark: SparkSession, base: str) -> DataFrame:
-    """Occurrences of every token (runs of non-blank characters)."""
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every token (runs of non-blank characters), lazy."""
     return words.word_count(_lines(spark, base), "line", "tokens")
 
 
-def word_count_space(spark: SparkSession, base: str) -> DataFrame:
-    """Occurrences of every token when lines split at single spaces."""
-    return words.word_count(_lines(spark, base), "line", "space")
+def word_count_tokens(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The word count job: token counts, also written as ``word`` TAB ``n``
+    lines to a new folder."""
+    return publish_text(spark, token_counts(spark, base), lambda df: text_lines(df, "word", "n"),
+                        "word-counts", out)
+
+
+def word_count_space(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Counts of single-space-separated tokens, also written as word and
+    count pairs to a new folder."""
+    counts = words.word_count(_lines(spark, base), "line", "space")
+    return publish_text(spark, counts, lambda df: text_lines(df, "word", "n"), "space-word-counts", out)
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +47,7 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
 
 def sort_words_by_count(spark: SparkSession, base: str) -> DataFrame:
     """All tokens ranked by frequency with consecutive positions."""
-    return words.words_by_count(word_count_tokens(spark, base))
+    return words.words_by_count(token_counts(spark, base))
 
 
 def count_lines_containing(spark: SparkSession, base: str) -> DataFrame:

@@ -150,3 +150,18 @@ def test_sum_conserves_minutes_and_span_is_idempotent(spark, data_root):
     again = ops.merge_stays(span.select("user", "location", "start_s", "minutes"), "span")
     key = lambda df: sorted(df.select("user", "location", "start_s", "minutes").collect())
     assert key(span) == key(again)
+
+
+def test_merge_job_writes_text_once(spark, data_root, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from tessera.plans import stays as jobs
+
+    out = str(tmp_path / "merged")
+    merged = jobs.merge_stays_sum(spark, f"{data_root}/sf0.001", out=out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert len(lines) == merged.count()
+    first = merged.orderBy("user", "location", "start_s").first()
+    assert f"{first.user},{first.location},{first.start_text}\t{first.minutes}" in lines
+    with pytest.raises(PySparkException):
+        jobs.merge_stays_sum(spark, f"{data_root}/sf0.001", out=out)
