@@ -84,3 +84,11 @@ def delete_families(cells: DataFrame, deletions: DataFrame) -> DataFrame:
         .select(*CELL_COLUMNS)
         .distinct()
     )
+
+
+def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """The mutation log with new Puts appended (``row_key, family,
+    qualifier, version, value``); reads through ``visible_cells`` see the
+    newest version of each cell."""
+    new = puts.select(*CELL_COLUMNS).withColumn("op", F.lit(PUT))
+    return cells.unionByName(new.select(*cells.columns))

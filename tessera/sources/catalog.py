@@ -42,3 +42,11 @@ def create_keyed_table(spark: SparkSession, name: str, path: str, key: str, colu
         f"{c} {t}{' NOT NULL' if c == key else ''}" for c, t in columns.items()
     )
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], statement: str) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and run
+    ``statement`` over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)

@@ -1,0 +1,23 @@
+"""Small typed tables built in the session: literal lookups and ranges."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def from_records(spark: SparkSession, records: Iterable[tuple], schema: str,
+                 partitions: int | None = None) -> DataFrame:
+    """A typed table from literal records (lookup tables, parameters).
+
+    Meant for small, fixed inputs; data that grows belongs in a stored table.
+    """
+    df = spark.createDataFrame(list(records), schema)
+    return df.repartition(partitions) if partitions else df
+
+
+def integer_range(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
+    """``id`` from ``start`` (inclusive) to ``end`` (exclusive), generated
+    on the executors without a driver-side list."""
+    return spark.range(start, end, 1, partitions)

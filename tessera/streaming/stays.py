@@ -71,7 +71,9 @@ class StayMerger:
         ).select("user", "location", "start_s", "end_s", "minutes", "bucket")
         both = old.unionByName(stays.select("user", "location", "start_s", "end_s", "minutes", "bucket"))
         merged = merge_intervals(both, ["bucket", "user", "location"], "start_s", "end_s", ["minutes"])
-        write_batch(merged.select("user", "location", "start_s", "end_s", "minutes", "bucket"),
+        # One writer per bucket keeps each bucket version in few files.
+        write_batch(merged.select("user", "location", "start_s", "end_s", "minutes", "bucket")
+                    .repartition("bucket"),
                     self.state_path, batch_id, partition_by=("bucket",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -37,13 +37,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` reliably and return a DataFrame without its lineage.
+    """Materialise ``df`` once and return a DataFrame that reads the result.
 
-    Uses ``DataFrame.checkpoint`` into the session's checkpoint folder, which
-    survives the loss of executors (unlike a local checkpoint).
+    The rows are written as a Parquet table in a fresh folder under the
+    shared root and read back, so later steps that use the result more than
+    once neither recompute it nor depend on its lineage; the table survives
+    the loss of executors.  (A reliable ``checkpoint()`` would compute the
+    input twice unless it were also cached.)
     """
     spark = spark or df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
