@@ -77,4 +77,4 @@ def char_length(text: Column | str) -> Column:
 def contains_literal(text: Column | str, needle: str) -> Column:
     """True when ``text`` holds ``needle`` as a case-sensitive substring."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.instr(col, needle) > 0
+    return col.contains(needle)

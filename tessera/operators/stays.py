@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.localtime import format_local_time, local_date, parse_local_time
 from ..functions.text import split_fields
 from .intervals import DEFAULT_CHUNK_SECONDS, merge_intervals
+from .relational import dense_positions
 
 LOCAL_OFFSET_SECONDS = 8 * 3600
 MIN_FIELDS = 4
@@ -169,16 +170,17 @@ def top_locations(islands: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def sequence_stays(stays: DataFrame, partitions: int | None = None) -> DataFrame:
+def sequence_stays(stays: DataFrame) -> DataFrame:
     """Each stay with ``seq``, its 1-based position within (user, location)
-    by start, then minutes; rows come clustered by key in ``seq`` order."""
-    w = Window.partitionBy("user", "location").orderBy("start_s", "minutes")
-    out = stays.select("user", "location", "start_s", "minutes").withColumn(
-        "seq", F.row_number().over(w).cast("bigint")
-    )
-    if partitions:
-        out = out.repartition(partitions, "user", "location")
-    return out.sortWithinPartitions("user", "location", "seq")
+    by start, then minutes; rows come clustered by key in ``seq`` order.
+
+    Positions come from ``dense_positions``, so a user and location holding
+    a large share of all stays is numbered by many tasks, not one window.
+    """
+    rows = stays.select("user", "location", "start_s", "minutes")
+    return dense_positions(
+        rows, [F.col("start_s"), F.col("minutes")], "seq", groups=["user", "location"]
+    ).select("user", "location", "start_s", "minutes", "seq")
 
 
 def range_partition_stays(stays: DataFrame, partitions: int) -> DataFrame:

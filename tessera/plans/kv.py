@@ -11,12 +11,13 @@ from ..sources.tables import read_table
 
 KV_TABLE = "kv_pairs"
 
-# The warehouse query: pairs with a key below 10, as text, in key order.
+# The warehouse query: pairs with a key below 10, as text, in key order.  The
+# hash only spreads a frequent key over several range partitions of the sort.
 SMALL_KEYS_SQL = """
 SELECT key, value, concat('Key: ', CAST(key AS STRING), ', Value :', value) AS line
 FROM {table}
 WHERE key < 10
-ORDER BY key
+ORDER BY key, xxhash64(value, payload)
 """
 
 
@@ -50,8 +51,12 @@ def count_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sort_by_key(spark: SparkSession, base: str) -> DataFrame:
-    """All rows in ascending key order, null keys first."""
-    return _kv(spark, base).orderBy(F.col("key").asc_nulls_first())
+    """All rows in ascending key order, null keys first.
+
+    Rows of equal keys are ordered by a hash of the row so the range
+    partitioning of the sort can split a very frequent key.
+    """
+    return _kv(spark, base).orderBy(F.col("key").asc_nulls_first(), F.xxhash64("value", "payload"))
 
 
 def kv_count_rows(spark: SparkSession, base: str) -> DataFrame:
