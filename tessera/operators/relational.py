@@ -102,3 +102,24 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
+                    rank: str = "rank", spread_by: Sequence[str] = (), buckets: int = 16) -> DataFrame:
+    """The first ``k`` rows of each group in a total ``order``, ranked 1..k.
+
+    A group's rows are first split into ``buckets`` by a hash of the
+    ``spread_by`` columns and each bucket keeps only its own top ``k``; the
+    group's overall top ``k`` is among those, so the final ranking window
+    sees at most ``k * buckets`` rows per group however large the group is.
+    """
+    groups = list(groups)
+    candidates = df
+    if spread_by:
+        bucket = F.pmod(F.xxhash64(*spread_by), F.lit(buckets))
+        local = Window.partitionBy(*groups, bucket).orderBy(*order)
+        candidates = df.withColumn("__local", F.row_number().over(local)).where(F.col("__local") <= k).drop(
+            "__local"
+        )
+    final = Window.partitionBy(*groups).orderBy(*order)
+    return candidates.withColumn(rank, F.row_number().over(final).cast("int")).where(F.col(rank) <= k)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.localtime import format_local_time, local_date, parse_local_time
 from ..functions.text import split_fields
 from .intervals import DEFAULT_CHUNK_SECONDS, merge_intervals
-from .relational import dense_positions
+from .relational import dense_positions, top_k_per_group
 
 LOCAL_OFFSET_SECONDS = 8 * 3600
 MIN_FIELDS = 4
@@ -156,18 +156,17 @@ def daily_dwell(islands: DataFrame) -> DataFrame:
 
 
 def top_locations(islands: DataFrame, k: int = 3) -> DataFrame:
-    """Each user's ``k`` locations with the most merged minutes.
+    """Each user's ``k`` locations with the most merged minutes, ties by
+    location.
 
-    Totals are aggregated per (user, location) first, so the ranking window
-    sees one row per location rather than one per stay.
+    Totals are aggregated per (user, location) first; the ranking then keeps
+    per-bucket candidates so a user with very many locations is not ranked
+    in one task.
     """
     totals = islands.groupBy("user", "location").agg(F.sum("minutes").cast("bigint").alias("total"))
-    w = Window.partitionBy("user").orderBy(F.desc("total"), F.asc("location"))
-    return (
-        totals.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("user", "rank", "location", "total")
-    )
+    ranked = top_k_per_group(totals, ["user"], [F.desc("total"), F.asc("location")], k,
+                             spread_by=["location"])
+    return ranked.select("user", "rank", "location", "total")
 
 
 def sequence_stays(stays: DataFrame) -> DataFrame:
