@@ -57,7 +57,15 @@ class StayMerger:
         self.buckets = buckets
 
     def merge_lines(self, lines: DataFrame, batch_id: int) -> None:
-        classified = ops.classify_stay_lines(lines)
+        # The micro-batch is used by several actions; keep its parse for
+        # their duration only.
+        classified = ops.classify_stay_lines(ops.spread_small_input(lines)).persist()
+        try:
+            self._merge_classified(classified, batch_id)
+        finally:
+            classified.unpersist()
+
+    def _merge_classified(self, classified: DataFrame, batch_id: int) -> None:
         rejects = classified.where(F.col("reason").isNotNull()).select(*self.keep, "line", "reason")
         write_batch(rejects, self.rejects_path, batch_id)
         stays = ops.stay_end(
