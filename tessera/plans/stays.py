@@ -9,6 +9,7 @@ from ..functions import localtime
 from ..functions.text import split_fields
 from ..operators import stays as ops
 from ..sources.tables import read_table
+from ..sources.text import read_numbered_lines
 from .publish import publish_text
 
 DEFAULT_RANGE_PARTITIONS = 16
@@ -97,3 +98,12 @@ def range_partition_stays(spark: SparkSession, base: str) -> DataFrame:
     """Stays split into sampled key ranges and sorted within each range."""
     stays = parse_stay_lines(spark, base).select("user", "location", "start_s", "minutes")
     return ops.range_partition_stays(stays, DEFAULT_RANGE_PARTITIONS)
+
+
+def merge_stay_files(spark: SparkSession, folder: str, out: str, measure: str = "sum") -> DataFrame:
+    """The merge job over raw stay files: every CSV file under ``folder``
+    is read as numbered text lines, parsed (rejects set aside), merged and
+    written to the new folder ``out`` as text lines."""
+    lines = read_numbered_lines(spark, folder)
+    merged = ops.merge_stays(ops.parse_stay_lines(lines), measure)
+    return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, measure), "merged-stays", out)

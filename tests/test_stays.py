@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.localtime import format_local_time, parse_local_time
 from tessera.operators import stays as ops
 from tessera.operators.intervals import merge_intervals
+from tessera.sources.text import read_numbered_lines
 
 DAY = "2018-01-01"
 
@@ -165,3 +166,25 @@ def test_merge_job_writes_text_once(spark, data_root, tmp_path):
     assert f"{first.user},{first.location},{first.start_text}\t{first.minutes}" in lines
     with pytest.raises(PySparkException):
         jobs.merge_stays_sum(spark, f"{data_root}/sf0.001", out=out)
+
+
+def test_merge_job_over_raw_files(spark, tmp_path):
+    from tessera.plans import stays as jobs
+
+    folder = tmp_path / "stays" / "dt=2018-01-01"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text(
+        "UserA,LocationA,2018-01-01 08:00:00,60\nUserA,LocationA,2018-01-01 09:00:00,60\nbad line\n")
+    (folder / "part-1.csv").write_text("UserA,LocationB,2018-01-01 10:00:00,60\nUserA,LocationA,2018-01-01 11:00:00,60\n")
+    out = str(tmp_path / "out")
+    merged = jobs.merge_stay_files(spark, str(tmp_path / "stays"), out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == [
+        "UserA,LocationA,2018-01-01T08:00\t120",
+        "UserA,LocationA,2018-01-01T11:00\t60",
+        "UserA,LocationB,2018-01-01T10:00\t60",
+    ]
+    assert merged.count() == 3
+    numbered = sorted((r.file_name.split("/")[-1], r.line_no)
+                      for r in read_numbered_lines(spark, str(tmp_path / "stays")).collect())
+    assert numbered == [("part-0.csv", 1), ("part-0.csv", 2), ("part-0.csv", 3),
+                        ("part-1.csv", 1), ("part-1.csv", 2)]
