@@ -18,16 +18,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a job cannot guess a folder that all
-    executors can reach.
+    When the session names none, the folder ``_checkpoints`` inside the
+    session's warehouse (``spark.sql.warehouse.dir``, which a cluster keeps
+    on shared storage) is used and recorded as the session's setting.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_KEY} to a folder on shared storage before running this job"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
