@@ -47,3 +47,11 @@ def test_scans_are_pruned_and_filtered(spark, data_root):
     assert "ReadSchema: struct<>" in plan
     plan = _plan(kv.kv_small_keys_report(spark, base))
     assert "LessThan(key,10)" in plan
+
+
+def test_interval_windows_are_split_by_time_chunk(spark, data_root):
+    plan = _plan(stays.merged_stays_sum(spark, os.path.join(data_root, "sf0.001")))
+    assert "windowspecdefinition(user" in plan and "__chunk" in plan
+    for line in plan.splitlines():
+        if "windowspecdefinition(user" in line and "unboundedpreceding$(), currentrow$()" in line:
+            assert "__chunk" in line.split("windowspecdefinition(")[1].split("ASC")[0]
