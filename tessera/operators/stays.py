@@ -190,3 +190,27 @@ def range_partition_stays(stays: DataFrame, partitions: int) -> DataFrame:
     return stays.repartitionByRange(partitions, "user", "location", "start_s").sortWithinPartitions(
         "user", "location", "start_s"
     )
+
+
+def stay_gaps(stays: DataFrame, chunk_size: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Per user and location: merged islands, the gaps between consecutive
+    islands, their total and longest length in seconds (null without gaps).
+
+    Islands are numbered per key with ``dense_positions`` and each is joined
+    to its successor by (key, position + 1), an equi-join that spreads a hot
+    key over many tasks instead of one ordered window.
+    """
+    islands = merge_intervals(stay_end(stays), STAY_KEYS, "start_s", "end_s", ["minutes"], chunk_size)
+    numbered = dense_positions(islands.select("user", "location", "start_s", "end_s"),
+                               [F.col("start_s")], "pos", groups=list(STAY_KEYS), ordered_output=False)
+    nxt = numbered.select("user", "location", (F.col("pos") - 1).alias("pos"),
+                          F.col("start_s").alias("__next_start"))
+    gaps = numbered.join(nxt, ["user", "location", "pos"], "left").withColumn(
+        "__gap", F.col("__next_start") - F.col("end_s")
+    )
+    return gaps.groupBy("user", "location").agg(
+        F.count(F.lit(1)).alias("islands"),
+        F.count("__gap").alias("gaps"),
+        F.coalesce(F.sum("__gap"), F.lit(0)).cast("bigint").alias("total_gap_s"),
+        F.max("__gap").alias("max_gap_s"),
+    )

@@ -89,6 +89,12 @@ def user_top_locations(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_locations(merged_stays_sum(spark, base), 3)
 
 
+def stay_gaps_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and location: merged stays, and how often and how long the
+    user was away between them."""
+    return ops.stay_gaps(parse_stay_lines(spark, base))
+
+
 def sequence_stays_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Stays clustered by (user, location) with their start-order position."""
     return ops.sequence_stays(parse_stay_lines(spark, base))

@@ -188,3 +188,11 @@ def test_merge_job_over_raw_files(spark, tmp_path):
                       for r in read_numbered_lines(spark, str(tmp_path / "stays")).collect())
     assert numbered == [("part-0.csv", 1), ("part-0.csv", 2), ("part-0.csv", 3),
                         ("part-1.csv", 1), ("part-1.csv", 2)]
+
+
+def test_stay_gaps(spark):
+    rows = [_stay("U", "L", "08:00", 60), _stay("U", "L", "10:00", 30), _stay("U", "L", "11:00", 60),
+            _stay("U", "L", "10:15", 5), _stay("V", "L", "08:00", 10)]
+    got = {(r.user, r.location): (r.islands, r.gaps, r.total_gap_s, r.max_gap_s)
+           for r in ops.stay_gaps(ops.parse_stay_lines(_lines(spark, rows)), chunk_size=1800).collect()}
+    assert got == {("U", "L"): (3, 2, 5400, 3600), ("V", "L"): (1, 0, 0, None)}
