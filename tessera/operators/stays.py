@@ -214,3 +214,20 @@ def stay_gaps(stays: DataFrame, chunk_size: int = DEFAULT_CHUNK_SECONDS) -> Data
         F.coalesce(F.sum("__gap"), F.lit(0)).cast("bigint").alias("total_gap_s"),
         F.max("__gap").alias("max_gap_s"),
     )
+
+
+def file_delays(stays: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """Per daily folder (``dt=yyyy-MM-dd`` in the file path): parsed stays,
+    how many started on an earlier local day than the folder's, and the
+    largest such lag in days."""
+    folder_day = F.try_to_date(F.regexp_extract(F.col(file_col), r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    lag = F.datediff(folder_day, local_date("start_s", LOCAL_OFFSET_SECONDS))
+    return (
+        stays.select(folder_day.alias("file_day"), lag.alias("__lag"))
+        .groupBy("file_day")
+        .agg(
+            F.count(F.lit(1)).alias("stays"),
+            F.count_if(F.col("__lag") > 0).alias("late_stays"),
+            F.max("__lag").alias("max_days_late"),
+        )
+    )

@@ -117,3 +117,26 @@ def concat_by_key(
             sep,
         ).alias(out)
     )
+
+
+def arrival_delays(txns: DataFrame) -> DataFrame:
+    """Per UTC day of the event time: deliveries and how late they arrived.
+
+    Every delivery counts (redeliveries included).  The delay is
+    ``received_at`` minus the event time; deliveries are banded into under a
+    minute, under an hour, under a day and later, beside the longest delay.
+    """
+    delay = F.unix_millis("received_at") - F.col("ts_ms")
+    day = F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(86_400_000)).cast("int"))
+    return (
+        txns.select(day.alias("day"), delay.alias("__d"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(F.col("__d") < 60_000).alias("under_minute"),
+            F.count_if((F.col("__d") >= 60_000) & (F.col("__d") < 3_600_000)).alias("under_hour"),
+            F.count_if((F.col("__d") >= 3_600_000) & (F.col("__d") < 86_400_000)).alias("under_day"),
+            F.count_if(F.col("__d") >= 86_400_000).alias("over_day"),
+            F.max("__d").alias("max_delay_ms"),
+        )
+    )

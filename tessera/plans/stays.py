@@ -95,6 +95,12 @@ def stay_gaps_per_user(spark: SparkSession, base: str) -> DataFrame:
     return ops.stay_gaps(parse_stay_lines(spark, base))
 
 
+def stay_file_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per daily stay folder: stays, stays filed after their own day, and
+    the largest lag in days."""
+    return ops.file_delays(parse_stay_lines(spark, base))
+
+
 def sequence_stays_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Stays clustered by (user, location) with their start-order position."""
     return ops.sequence_stays(parse_stay_lines(spark, base))

@@ -59,3 +59,8 @@ def concat_amounts_by_account(spark: SparkSession, base: str) -> DataFrame:
         _deduped(spark, base), "account_id", "amount", ["ts_ms", "txn_id"],
         "ts_ms", CONCAT_CHUNK_MS, "_", "amounts",
     )
+
+
+def txn_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per event day: deliveries banded by how late they arrived."""
+    return ops.arrival_delays(_txns(spark, base))

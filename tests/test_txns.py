@@ -137,3 +137,17 @@ def test_hit_ratio(spark):
     assert (r.hits, r.n, r.ratio) == (2, 4, 0.5)
     empty = ops.hit_ratio(df.limit(0), F.col("amount") < 2).first()
     assert (empty.hits, empty.n, empty.ratio) == (0, 0, None)
+
+
+def test_arrival_delay_bands(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    ms = int(base.timestamp() * 1000)
+    rows = [(1, 7, ms, 1, base + dt.timedelta(seconds=5)), (2, 7, ms, 1, base + dt.timedelta(minutes=5)),
+            (3, 7, ms, 1, base + dt.timedelta(hours=5)), (4, 7, ms, 1, base + dt.timedelta(days=2))]
+    df = spark.createDataFrame(rows, SCHEMA + ", received_at timestamp")
+    r = ops.arrival_delays(df).first()
+    assert (str(r.day), r.deliveries, r.under_minute, r.under_hour, r.under_day, r.over_day) == (
+        "2025-03-01", 4, 1, 1, 1, 1)
+    assert r.max_delay_ms == 2 * 86_400_000
