@@ -47,7 +47,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing the row is deterministic on retry and, unlike round-robin,
+        # needs no local sort first.
+        return df.repartition(cores, *df.columns)
     return df
 
 
@@ -84,9 +86,16 @@ def classify_stay_lines(lines: DataFrame, line_col: str = "line",
 
 def parse_stay_lines(lines: DataFrame, line_col: str = "line",
                      keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Typed stays: ``*keep, user, location, start_s, minutes``; repeats kept."""
+    """Typed stays: ``*keep, user, location, start_s, minutes``; repeats kept.
+
+    Only the first four fields can make a typed stay, so each line is cut to
+    them (plain string functions, in the scan task) before any shuffle; a
+    line whose cut loses a field was invalid either way.
+    """
+    first_four = F.substring_index(F.rtrim(F.col(line_col), F.lit(",")), ",", MIN_FIELDS)
+    narrowed = lines.select(*keep, first_four.alias(line_col))
     return (
-        classify_stay_lines(spread_small_input(lines), line_col)
+        classify_stay_lines(spread_small_input(narrowed), line_col)
         .where(F.col("reason").isNull())
         .select(*keep, "user", "location", "start_s", "minutes")
     )
