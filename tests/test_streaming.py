@@ -108,3 +108,47 @@ def test_fraud_and_pattern_streams_equal_batch_across_restarts(spark):
     assert len(got) == len(set(r[0] for r in got))
     emitted = fin_f.output().agg(F.min("emitted_at")).first()[0]
     assert emitted is None or emitted > dt.datetime(2025, 3, 2)
+
+
+MSG_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
+
+
+def test_log_consumers_resume_without_loss_or_repeats(spark):
+    from tessera.operators import logs as log_ops
+    from tessera.sources.streams import MESSAGE_SCHEMA
+    from tessera.streaming.logs import GroupConsumer
+    from tessera.streaming.stays import LogStayMerger
+
+    root = tempfile.mkdtemp(prefix="log-")
+    src = f"{root}/src"
+    t = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    day = "2025-03-01"
+    batches = [
+        [("checkins", 0, 10, t, "u", f"u,l,{day} 08:00:00,60"), ("checkins", 1, 5, t, "v", f"v,l,{day} 08:00:00,5"),
+         ("payments", 0, 3, t, "acct-1", "{}")],
+        [("checkins", 0, 11, t, "u", f"u,l,{day} 10:00:00,30"), ("checkins", 0, 12, t, "u", None),
+         ("checkins", 1, 6, t, "v", "garbage")],
+        [("checkins", 0, 13, t, "u", f"u,l,{day} 09:00:00,60")],
+    ]
+    commits = spark.createDataFrame([("g", "checkins", 0, 11, None, t)],
+                                    "group_id string, topic string, partition int, committed long, "
+                                    "metadata string, commit_ts timestamp")
+    all_rows = []
+    for i, rows in enumerate(batches):
+        _drop(spark, src, f"log_messages-{i}", rows, MSG_SCHEMA)
+        all_rows += rows
+        log = spark.createDataFrame(all_rows[:3], MSG_SCHEMA)
+        starts = log_ops.group_start_offsets(log, commits, "g", "checkins")
+        consumer = GroupConsumer(spark, starts, f"{root}/read", f"{root}/commits", "g", "checkins")
+        run_stream(stream_folder(spark, src, MESSAGE_SCHEMA, max_files_per_trigger=1), consumer.process,
+                   f"{root}/consumer-checkpoint")
+        merger = LogStayMerger(spark, f"{root}/islands", f"{root}/rejects", f"{root}/stay-commits", "m", "checkins")
+        run_stream(stream_folder(spark, src, MESSAGE_SCHEMA, max_files_per_trigger=2), merger.process,
+                   f"{root}/merger-checkpoint")
+    read = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{root}/read").collect())
+    assert read == [(0, 11), (0, 12), (0, 13), (1, 5), (1, 6)]
+    last = log_ops.latest_commits(spark.read.parquet(f"{root}/commits").drop("batch_id")).collect()
+    assert sorted((r.partition, r.committed) for r in last) == [(0, 14), (1, 7)]
+    got = sorted((r.user, r.start_text, r.minutes) for r in merged_stays(spark, f"{root}/islands").collect())
+    assert got == [("u", "2025-03-01T08:00", 150), ("v", "2025-03-01T08:00", 5)]
+    assert [r.reason for r in spark.read.parquet(f"{root}/rejects").collect()] == ["too_few_fields"]
