@@ -45,12 +45,16 @@ class EventTimeFinalizer:
         self.lateness = lateness
         self.emit = emit
 
+    def _progress(self, before: int | None = None) -> DataFrame:
+        return read_batches(self.spark, self.progress_path, "mark long, newest long, batch_id long",
+                            before=before)
+
     def _previous_mark(self, before: int) -> int | None:
-        prog = read_batches(self.spark, self.progress_path, "mark long, batch_id long", before=before)
-        row = prog.agg(F.max("mark")).first()
+        row = self._progress(before).agg(F.max("mark")).first()
         return row[0] if row else None
 
-    def _advance(self, batch_id: int, mark: int | None, previous: int | None) -> None:
+    def _advance(self, batch_id: int, mark: int | None, previous: int | None,
+                 newest: int | None = None) -> None:
         if mark is not None and (previous is None or mark > previous):
             arrived = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long",
                                    before=batch_id + 1).drop(BATCH)
@@ -59,26 +63,30 @@ class EventTimeFinalizer:
         else:
             mark = previous
         if mark is not None:
-            write_batch(self.spark.createDataFrame([(mark,)], "mark long"), self.progress_path, batch_id)
+            write_batch(self.spark.createDataFrame([(mark, newest)], "mark long, newest long"),
+                        self.progress_path, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: store the batch, then emit what became final."""
         write_batch(batch, self.arrived_path, batch_id)
-        previous = self._previous_mark(batch_id)
-        newest = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long",
-                              before=batch_id + 1).agg(F.max(self.event_col)).first()[0]
+        earlier = self._progress(batch_id).agg(F.max("mark"), F.max("newest")).first()
+        previous, seen = (earlier[0], earlier[1]) if earlier else (None, None)
+        # The newest event time so far: the stored one and this batch's, so
+        # no batch rescans every earlier arrival.
+        here = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long").where(
+            F.col(BATCH) == batch_id).agg(F.max(self.event_col)).first()[0]
+        newest = max((x for x in (seen, here) if x is not None), default=None)
         mark = None if newest is None else newest - self.lateness
         if previous is not None and mark is not None:
             mark = max(mark, previous)
-        self._advance(batch_id, mark, previous)
+        self._advance(batch_id, mark, previous, newest)
 
     def run(self, stream: DataFrame, checkpoint: str, **kw):
         return run_stream(stream, self.process, checkpoint, **kw)
 
     def flush(self) -> None:
         """End of input: emit everything still pending, once."""
-        prog = read_batches(self.spark, self.progress_path, "mark long, batch_id long")
-        last = prog.agg(F.max(BATCH)).first()[0]
+        last = self._progress().agg(F.max(BATCH)).first()[0]
         arrived_last = read_batches(self.spark, self.arrived_path, self.schema + ", batch_id long").agg(
             F.max(BATCH)).first()[0]
         batch_id = max(x for x in (last, arrived_last, -1) if x is not None) + 1
