@@ -76,7 +76,11 @@ def upsert(base: DataFrame, changes: DataFrame, key: str, columns: list[str]) ->
 
 
 def delete_where_named(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Base rows whose key no valid delete names, unchanged."""
+    """Base rows whose key no valid delete names, unchanged.
+
+    The predicate "key equals some deleted key" is a left anti-join, so the
+    set of deleted keys is never collected.
+    """
     dels = valid_changes(changes, key).where(F.col("op") == DELETE).select(key).distinct()
     return base.join(dels, key, "left_anti")
 
@@ -86,3 +90,9 @@ def require_keys(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(
         key, F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null primary key {key}"))).otherwise(F.col(key))
     )
+
+
+def delete_where(table: DataFrame, predicate) -> DataFrame:
+    """Rows for which ``predicate`` is not true; a null outcome deletes
+    nothing."""
+    return table.where(~F.coalesce(predicate, F.lit(False)))

@@ -123,3 +123,9 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         )
     final = Window.partitionBy(*groups).orderBy(*order)
     return candidates.withColumn(rank, F.row_number().over(final).cast("int")).where(F.col(rank) <= k)
+
+
+def secondary_sort(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int) -> DataFrame:
+    """Bring each key's rows into one partition, ordered by ``order`` within
+    the key (the shuffle-then-sort a reducer sees)."""
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order)

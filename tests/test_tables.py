@@ -88,3 +88,20 @@ def test_replay_from_offsets(spark):
     log = spark.createDataFrame([("t", p, o, None, None, None) for p in range(3) for o in range(5, 9)], LOG_SCHEMA)
     got = logs.replay(log, "t", {0: 7, 2: 0}, partitions=[0, 2]).collect()
     assert sorted((r.partition, r.offset) for r in got) == [(0, 7), (0, 8), (2, 5), (2, 6), (2, 7), (2, 8)]
+
+
+def test_delete_where_keeps_rows_with_null_outcome(spark):
+    df = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "pk string, n int")
+    left = keyed.delete_where(df, F.col("n") > 2)
+    assert sorted(r.pk for r in left.collect()) == ["a", "b"]
+
+
+def test_secondary_sort_clusters_keys(spark):
+    from tessera.operators.relational import secondary_sort
+
+    df = spark.createDataFrame([(k, v) for k in "abc" for v in (3, 1, 2)], "k string, v int")
+    parts = secondary_sort(df, ["k"], ["v"], 2).rdd.glom().collect()
+    for part in parts:
+        for k in {r.k for r in part}:
+            vs = [r.v for r in part if r.k == k]
+            assert vs == [1, 2, 3]
