@@ -9,7 +9,7 @@ from ..operators import people as ops
 from ..operators.aggregates import null_skipping_mean
 from ..sources.tables import read_table
 
-PEOPLE_VIEW = "people"
+PEOPLE_VIEW = "tessera_staff_records"
 
 
 def _people(spark: SparkSession, base: str) -> DataFrame:
