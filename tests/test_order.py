@@ -1,4 +1,4 @@
-"""Jobs whose contract includes row order return their rows in that order."""
+"""Jobs that promise a row order return their rows in that order."""
 
 import os
 
