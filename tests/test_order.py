@@ -52,3 +52,19 @@ def test_log_merge_in_position_order(spark, data_root):
 def test_cells_scan_in_row_key_order(spark, data_root):
     keys = [r.row_key for r in cells.cells_scan(spark, _base(data_root)).collect()]
     assert keys == sorted(keys)
+
+
+def test_range_partitions_hold_sorted_disjoint_ranges(spark, data_root):
+    from tessera.operators import stays as ops
+
+    parsed = ops.parse_stay_lines(spark.read.parquet(os.path.join(data_root, "sf0.01", "stay_lines.parquet")))
+    stays_df = parsed.select("user", "location", "start_s", "minutes")
+    parts = ops.range_partition_stays(stays_df, 6).rdd.glom().collect()
+    keys = [[(r.user, r.location, r.start_s) for r in p] for p in parts]
+    assert sum(len(p) for p in keys) == stays_df.count()
+    non_empty = [p for p in keys if p]
+    assert len(non_empty) > 1
+    for p in non_empty:
+        assert p == sorted(p)
+    for a, b in zip(non_empty, non_empty[1:]):
+        assert a[-1] <= b[0]
