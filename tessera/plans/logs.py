@@ -82,7 +82,10 @@ def log_produce(spark: SparkSession, base: str) -> DataFrame:
         F.get(split_fields("line", ",", 2), 0).alias("key"),
         F.col("line").alias("value"),
     )
-    placed = ops.assign_partitions(messages, ops.topic_partitions(log, CHECKINS))
+    partitions = ops.topic_partitions(log, CHECKINS)
+    if not partitions and messages.isEmpty():
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, key string, value string")
+    placed = ops.assign_partitions(messages, partitions)
     numbered = ops.append_offsets(placed, log, CHECKINS, ["file_name", "line_no", "value"])
     segment = numbered.select(
         F.lit(CHECKINS).alias("topic"), "partition", "offset", "key", "value"

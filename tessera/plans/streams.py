@@ -22,7 +22,7 @@ from ..sources.streams import (
 from ..sources.tables import read_table
 from ..streaming import alerts, words
 from ..streaming.logs import GroupConsumer
-from ..streaming.runner import run_stream
+from ..streaming.runner import read_batches, run_stream
 from ..streaming.stays import LogStayMerger, StayMerger, merged_stays
 from ..workspace import fresh_dir
 
@@ -86,4 +86,7 @@ def log_consume_group(spark: SparkSession, base: str) -> DataFrame:
     consumer = GroupConsumer(spark, starts, f"{root}/messages", f"{root}/commits", "stay-merger", "checkins")
     run_stream(stream_table(spark, base, "log_messages", MESSAGE_SCHEMA), consumer.process,
                f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/messages").select("partition", "offset", "timestamp", "key", "value")
+    stored = read_batches(spark, f"{root}/messages",
+                          "partition int, offset bigint, timestamp timestamp, key string, value string, "
+                          "batch_id bigint")
+    return stored.select("partition", "offset", "timestamp", "key", "value")

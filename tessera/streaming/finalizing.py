@@ -96,5 +96,10 @@ class EventTimeFinalizer:
         self._advance(batch_id, END_OF_TIME, previous)
 
     def output(self) -> DataFrame:
-        """Every result written so far."""
-        return self.spark.read.parquet(self.output_path).drop(BATCH)
+        """Every result written so far (empty, with the result columns, when
+        nothing has been written)."""
+        empty = self.emit(self.spark.createDataFrame([], self.schema), None, END_OF_TIME).withColumn(
+            "emitted_at", F.current_timestamp()
+        )
+        schema = empty.schema.add(BATCH, "long")
+        return read_batches(self.spark, self.output_path, schema.simpleString()[7:-1]).drop(BATCH)

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import logs as ops
-from .runner import write_batch
+from .runner import BATCH, read_batches, write_batch
+
+STORED_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, key string, value string, batch_id bigint"
+)
 
 
 class GroupConsumer:
@@ -32,5 +36,5 @@ class GroupConsumer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         read = ops.read_from(batch, self.starts, self.topic)
         write_batch(read, self.output_path, batch_id)
-        stored = self.spark.read.parquet(self.output_path).where(F.col("batch_id") == batch_id)
+        stored = read_batches(self.spark, self.output_path, STORED_SCHEMA).where(F.col(BATCH) == batch_id)
         write_batch(ops.commit_offsets(stored, self.group, self.topic), self.commits_path, batch_id)
