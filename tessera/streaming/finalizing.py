@@ -101,5 +101,4 @@ class EventTimeFinalizer:
         empty = self.emit(self.spark.createDataFrame([], self.schema), None, END_OF_TIME).withColumn(
             "emitted_at", F.current_timestamp()
         )
-        schema = empty.schema.add(BATCH, "long")
-        return read_batches(self.spark, self.output_path, schema.simpleString()[7:-1]).drop(BATCH)
+        return read_batches(self.spark, self.output_path, empty.schema.add(BATCH, "long")).drop(BATCH)

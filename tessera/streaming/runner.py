@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -58,16 +60,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None,
+def read_batches(spark: SparkSession, path: str, schema: str | StructType | None = None,
                  before: int | None = None) -> DataFrame:
-    """Read a batch-keyed table; with ``before`` only batches below it."""
+    """Read a batch-keyed table; with ``before`` only batches below it.
+
+    With a ``schema``, a table that has not been written yet reads as empty.
+    """
     try:
         reader = spark.read
-        if schema:
+        if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as exc:
+        if schema is None or "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
     if before is not None:
