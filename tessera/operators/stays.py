@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.localtime import format_local_time, local_date, parse_local_time
 from ..functions.text import split_fields
+from ..sources.tables import spread_small_input
 from .intervals import DEFAULT_CHUNK_SECONDS, merge_intervals
 from .relational import dense_positions, top_k_per_group
 
@@ -39,20 +40,6 @@ def keep_well_formed(lines: DataFrame, line_col: str = "line", min_fields: int =
     return lines.where(F.size(split_fields(line_col, ",", min_fields + 1)) >= min_fields)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has
-    cores (a single small file) over all cores before CPU-heavy parsing.
-
-    Large inputs already arrive in many splits and are left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing the row is deterministic on retry and, unlike round-robin,
-        # needs no local sort first.
-        return df.repartition(cores, *df.columns)
-    return df
-
-
 def classify_stay_lines(lines: DataFrame, line_col: str = "line",
                         offset_seconds: int = LOCAL_OFFSET_SECONDS) -> DataFrame:
     """Add ``user``, ``location``, ``start_s``, ``minutes`` and ``reason``.

@@ -12,3 +12,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     (``PushedFilters`` / ``ReadSchema`` in the plan).
     """
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has
+    cores (a single small file) over all cores before CPU-heavy work.
+
+    Large inputs already arrive in many splits and are left untouched.
+    Hashing the row is deterministic on retry and, unlike round-robin,
+    needs no local sort first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *df.columns)
+    return df

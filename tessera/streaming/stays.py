@@ -20,6 +20,7 @@ from ..functions.localtime import format_local_time
 from ..operators import logs as log_ops
 from ..operators import stays as ops
 from ..operators.intervals import merge_intervals
+from ..sources.tables import spread_small_input
 from .runner import BATCH, read_batches, write_batch
 
 ISLAND_SCHEMA = "user string, location string, start_s bigint, end_s bigint, minutes bigint"
@@ -59,7 +60,7 @@ class StayMerger:
     def merge_lines(self, lines: DataFrame, batch_id: int) -> None:
         # The micro-batch is used by several actions; keep its parse for
         # their duration only.
-        classified = ops.classify_stay_lines(ops.spread_small_input(lines)).persist()
+        classified = ops.classify_stay_lines(spread_small_input(lines)).persist()
         try:
             self._merge_classified(classified, batch_id)
         finally:
