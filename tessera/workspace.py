@@ -20,15 +20,11 @@ def shared_root(spark: SparkSession) -> str:
 
     When the session names none, the folder ``_checkpoints`` inside the
     session's warehouse (``spark.sql.warehouse.dir``, which a cluster keeps
-    on shared storage) is used and recorded as the session's setting.
+    on shared storage) is used.  The session's settings are left as they are.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 

@@ -15,11 +15,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         # A zone other than UTC shows that no job depends on the session zone.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tessera-warehouse-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-tests-"))
     yield session
 
 
