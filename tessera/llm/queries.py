@@ -23,9 +23,8 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     the strict rules find, and all spans including those found by the trees."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     found = pii.with_spans(docs, pii.train(docs))
-    counts = [
-        F.size(F.filter("strict", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS
-    ]
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in pii.KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(pii.listed(F.col("strict")), 256).alias("base_sha256"), pii.listed(F.col("found")).alias("spans")
     )
