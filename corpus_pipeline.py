@@ -49,8 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, checked against its text by decoding them."""
     codec = Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = codec.decode(codec.encode(docs))
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    marked = docs.select("doc_id", "source", "text", F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("was"))
+    decoded = codec.encode(marked, decode=True)
+    same = F.xxhash64("decoded") == F.col("was")
     return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 

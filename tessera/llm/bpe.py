@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from .pretokens import piece_starts
 
-MOST_REMEMBERED = 400_000  # pieces; the memory is emptied when it is full
+MOST_REMEMBERED = 250_000  # pieces; the memory is emptied when it is full
 USUAL_POINTS = 40  # longer pieces are merged singly
-POINTS_AT_ONCE = 1 << 20  # a longer text is still split in one go
+POINTS_AT_ONCE = 1 << 18  # a longer text is still split in one go
 
 
 class Merges(dict):
@@ -156,20 +158,35 @@ class Merges(dict):
         return tuple(ids)
 
 
-class Vocabulary:
-    """A rank file's tokens as lookup tables."""
+def _ranks(lines: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in lines.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
-    def __init__(self, lines: bytes):
-        pairs = (line.split() for line in lines.splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.merges = Merges(ranks)
+
+class Tokens:
+    """The bytes of a rank file's tokens, one after the other."""
+
+    def __init__(self, ranks: dict[bytes, int]):
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        self.sizes = np.array([len(t) for t in tokens])
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.sizes = np.array([len(t) for t in tokens], np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        shift = np.repeat(self.starts[ids] - (ends - sizes), sizes)
+        return self.bytes[shift + np.arange(len(shift))].tobytes()
+
+
+class Vocabulary(Tokens):
+    """A rank file's tokens and merges."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
+        self.merges = Merges(ranks)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(number of tokens per text, all ids, each token's end in its text's bytes)."""
         joined = "\n".join(texts) + "\n"
@@ -186,15 +203,33 @@ class Vocabulary:
         earlier = np.concatenate([[0], last])[upto - counts]
         return counts, ids, last - np.repeat(earlier, counts)
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
-        sizes = self.sizes[ids]
-        shift = np.repeat(self.starts[ids] - (ends - sizes), sizes)
-        return self.bytes[shift + np.arange(len(shift))].tobytes()
 
-
-@lru_cache(2)
+@lru_cache(1)
 def _vocabulary(lines: bytes) -> Vocabulary:
-    return Vocabulary(lines)
+    return Vocabulary(_ranks(lines))
+
+
+@lru_cache(1)
+def _tokens(lines: bytes) -> Tokens:
+    return Tokens(_ranks(lines))
+
+
+def _chunks(texts: pa.Array):
+    """The texts (null: empty) in lists of bounded length."""
+    held, points = [], 0
+    for value in texts:
+        held.append(value.as_py() or "")
+        points += len(held[-1])
+        if points >= POINTS_AT_ONCE:
+            yield held
+            held, points = [], 0
+    if held:
+        yield held
+
+
+def _list(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32()))
 
 
 class Codec:
@@ -207,32 +242,38 @@ class Codec:
         with open(rank_file, "rb") as lines:
             self.lines = spark.sparkContext.broadcast(lines.read())
 
-    def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` with ``ids`` (array of int) and ``ends`` (where each
-        token ends in the text's UTF-8 bytes).  Null and empty texts have no
-        tokens.  Special tokens' names are ordinary text."""
+    def encode(self, docs: DataFrame, text: str = "text", decode: bool = False) -> DataFrame:
+        """``docs`` with, in place of the text, ``ids`` (array of int) and
+        ``ends`` (where each token ends in the text's UTF-8 bytes); columns
+        that already have these names are replaced.  Null and empty texts have
+        no tokens.  Special tokens' names are ordinary text.
+
+        With ``decode`` the ids are at once turned back into bytes, as the
+        column ``decoded``.  Results leave a task in small portions, so it
+        never holds the ids of many documents.
+        """
         shared = self.lines
+        kept = [c for c in docs.columns if c not in (text, "ids", "ends", "decoded")]
+        rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text).cast("string").alias("text"))
+        schema = StructType(rows.schema.fields[:-1]).add("ids", ArrayType(IntegerType())).add("ends", ArrayType(IntegerType()))
+        if decode:
+            schema = schema.add("decoded", BinaryType())
 
-        @F.arrow_udf("ids array<int>, ends array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = _vocabulary(shared.value)
-            held, points, parts = [], 0, []
-            for value in texts:
-                held.append(value.as_py() or "")
-                points += len(held[-1])
-                if points >= POINTS_AT_ONCE:
-                    parts.append(vocabulary.encode(held))
-                    held, points = [], 0
-            if held or not parts:
-                parts.append(vocabulary.encode(held) if held else (np.zeros(0, int),) * 3)
-            counts, ids, ends = (np.concatenate(p) for p in zip(*parts))
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in (ids, ends)]
-            return pa.StructArray.from_arrays(lists, ["ids", "ends"])
-
-        return docs.withColumn("__e", encode(F.col(text).cast("string"))).withColumns(
-            {"ids": F.col("__e.ids"), "ends": F.col("__e.ends")}
-        ).drop("__e")
+            for batch in batches:
+                at = 0
+                for held in _chunks(batch.column(len(kept))):
+                    counts, ids, ends = vocabulary.encode(held)
+                    columns = [*batch.slice(at, len(held)).columns[:-1], _list(counts, ids), _list(counts, ends)]
+                    if decode:
+                        cuts = np.cumsum(counts)
+                        parts = zip(cuts - counts, cuts)
+                        columns.append(pa.array([vocabulary.decode(ids[a:b], ends[a:b]) for a, b in parts], pa.binary()))
+                    at += len(held)
+                    yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+        return rows.mapInArrow(encode, schema)
 
     def decode(self, encoded: DataFrame, to: str = "decoded") -> DataFrame:
         """``encoded`` with the binary column ``to``: the bytes of its ``ids``."""
@@ -240,7 +281,7 @@ class Codec:
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array, ends: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(shared.value)
+            vocabulary = _tokens(shared.value)
             at = ids.offsets.to_numpy()
             flat, stops = ids.values.to_numpy(), ends.values.to_numpy()
             return pa.array([vocabulary.decode(flat[a:b], stops[a:b]) for a, b in zip(at, at[1:])], pa.binary())

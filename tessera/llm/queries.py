@@ -60,7 +60,7 @@ def token_ids(spark: SparkSession, base: str, tokenizers: str | None = None) ->
     ``tokenizers`` is the folder of the rank file (default: TOKENIZER_DIR)."""
     codec = Codec(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    decoded = codec.decode(codec.encode(docs).drop("text"))
+    decoded = codec.encode(docs, decode=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
