@@ -18,14 +18,15 @@ def _cls(chars: str) -> str:
     return "".join({"\t": r"\t", "\n": r"\n", "\r": r"\r", "\f": r"\f", "\x0b": r"\x0B"}.get(c, c) for c in chars)
 
 
-def _split_dropping_trailing(line: Column, sep_regex: str) -> Column:
-    """Split ``line`` at every match of ``sep_regex`` and drop trailing empty
+def _split_dropping_trailing(line: Column, sep_regex: str, separators: str) -> Column:
+    """Split ``line`` at every match of ``sep_regex`` (a run or one of the
+    characters ``separators``) and drop trailing empty
     strings, as a JVM ``String.split`` does.
 
     An empty line gives one empty token; a line made only of separators gives
     none; leading and inner empty tokens stay.
     """
-    stripped = F.regexp_replace(line, f"(?:{sep_regex})+\\z", "")
+    stripped = F.rtrim(line, F.lit(separators))
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -47,9 +48,9 @@ def tokenize(line: Column | str, mode: str = "tokens") -> Column:
     if mode == "tokens":
         return F.regexp_extract_all(col, F.lit(f"[^{_cls(TOKEN_BREAKS)}]+"), 0)
     if mode == "space":
-        return _split_dropping_trailing(col, " ")
+        return _split_dropping_trailing(col, " ", " ")
     if mode == "whitespace":
-        return _split_dropping_trailing(col, f"[{_cls(WHITESPACE)}]+")
+        return _split_dropping_trailing(col, f"[{_cls(WHITESPACE)}]+", WHITESPACE)
     raise ValueError(f"unknown tokenizer mode {mode!r}; expected one of {TOKEN_MODES}")
 
 

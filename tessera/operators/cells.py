@@ -33,9 +33,10 @@ def family_deletes(cells: DataFrame) -> DataFrame:
 
 
 def visible_cells(cells: DataFrame) -> DataFrame:
-    """One row per visible cell: ``row_key, family, qualifier, version, value``."""
+    """One row per visible cell: ``row_key, family, qualifier, version, value``.
+    A null qualifier names a column like any other."""
     columns = (
-        cells.where(F.col("op").isin(PUT, DELETE_COLUMN) & F.col("qualifier").isNotNull())
+        cells.where(F.col("op").isin(PUT, DELETE_COLUMN))
         .groupBy("row_key", "family", "qualifier")
         .agg(
             F.max(F.when(F.col("op") == PUT, F.struct("version", "value"))).alias("__newest"),
@@ -61,8 +62,9 @@ def get_column(cells: DataFrame, row_keys: DataFrame, family: str, qualifier: st
 def scan_rows(cells: DataFrame) -> DataFrame:
     """``row_key, cells``: every row with a map family -> (qualifier -> value)
     of its visible cells, in row-key order.  Maps are built per family
-    first, then per row."""
-    visible = visible_cells(cells)
+    first, then per row.  Cells with a null qualifier are left out, since a
+    map has no null key."""
+    visible = visible_cells(cells).where(F.col("qualifier").isNotNull())
     families = visible.groupBy("row_key", "family").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("__q")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import keyed as ops
-from ..sources.catalog import register_parquet_table, scan_table
+from ..sources.catalog import create_keyed_table, scan_table, table_in_folder
 from ..sources.sinks import write_new_parquet
 from ..sources.tables import read_table
 from ..workspace import fresh_dir
@@ -49,11 +49,13 @@ def apply_changes_to_table(spark: SparkSession, name: str, changes: DataFrame) -
 def keyed_apply_changes(spark: SparkSession, base: str) -> DataFrame:
     """The keyed table after the whole change batch, committed once.
 
-    The input table is registered in the catalog under ``keyed_table`` (if
-    missing) and is never modified.
+    The catalog table ``keyed_table`` of the folder starts from the input
+    table, whose files are never modified, and keeps what earlier runs and
+    other writers committed.
     """
-    register_parquet_table(spark, TABLE, f"{base.rstrip('/')}/keyed_base.parquet")
-    return apply_changes_to_table(spark, TABLE, _changes(spark, base))
+    name = table_in_folder(spark, base, TABLE)
+    create_keyed_table(spark, name, f"{base.rstrip('/')}/keyed_base.parquet", KEY, {KEY: "string", "col": "string"})
+    return apply_changes_to_table(spark, name, _changes(spark, base))
 
 
 def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
-from ..sources.catalog import register_parquet_table, scan_table
+from ..sources.catalog import register_parquet_table, scan_table, table_in_folder
 from ..sources.tables import read_table
 
 KV_TABLE = "kv_pairs"
@@ -26,8 +26,9 @@ def _kv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _catalog_kv(spark: SparkSession, base: str) -> str:
-    register_parquet_table(spark, KV_TABLE, f"{base.rstrip('/')}/{KV_TABLE}.parquet")
-    return KV_TABLE
+    name = table_in_folder(spark, base, KV_TABLE)
+    register_parquet_table(spark, name, f"{base.rstrip('/')}/{KV_TABLE}.parquet")
+    return name
 
 
 def collect_set_by_key(spark: SparkSession, base: str) -> DataFrame:

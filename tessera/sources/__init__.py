@@ -1,2 +1,2 @@
 """Readers and writers: Parquet tables, text lines, CSV, JSON lines,
-in-memory collections, catalog tables, JDBC and text sinks."""
+catalog tables, JDBC and text sinks."""

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1]
-    return None
+def table_in_folder(spark: SparkSession, base: str, name: str) -> str:
+    """The catalog name of table ``name`` of the folder ``base``: each folder
+    has a database of its own, so that tables of other folders and users'
+    tables of the same name are never touched."""
+    database = f"tables_{zlib.crc32(base.rstrip('/').encode()):08x}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return f"{database}.{name}"
 
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make catalog table ``name`` point at the Parquet data under ``path``.
-
-    The table is external: dropping or re-pointing it never touches the
-    files.  An existing table that points elsewhere is re-pointed.
-    """
-    if spark.catalog.tableExists(name):
-        loc = _location(spark, name) or ""
-        if loc.rstrip("/").endswith(path.rstrip("/").split("://")[-1]):
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    """Make catalog table ``name`` over the Parquet data under ``path``.  An
+    existing table of that name stays as it is."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -34,7 +34,12 @@ def parse_json_lines(lines: DataFrame, fields: list[str], line: str = "line") ->
     )
     blank = F.regexp_like(F.col(line), F.lit(_BLANK))
     out = lines.withColumn("__j", parsed).withColumn("blank", blank)
-    out = out.withColumn("corrupt", ~F.col("blank") & F.col(f"__j.{CORRUPT}").isNotNull())
+    # One value fits both into an array and after a key; anything that the
+    # reader tolerates beyond that (text after the object, quotes of another
+    # kind, a second object) fits into at most one of them.
+    whole = [F.try_parse_json(F.concat(F.lit(a), F.col(line), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
+    broken = F.col(f"__j.{CORRUPT}").isNotNull() | ~whole[0] | ~whole[1]
+    out = out.withColumn("corrupt", ~F.col("blank") & broken)
     for f in fields:
         out = out.withColumn(f, F.col(f"__j.`{f}`"))
     return out.drop("__j")

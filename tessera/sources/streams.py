@@ -15,12 +15,14 @@ MESSAGE_SCHEMA = (
 def stream_table(spark: SparkSession, base: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``base`` with an
-    explicit schema.  New files matching the table name are picked up as
-    they appear; ``max_files_per_trigger`` bounds a micro-batch."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    explicit schema, whether it is one file or a folder of part files.  New
+    files are picked up as they appear; ``max_files_per_trigger`` bounds a
+    micro-batch."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # As a pattern, the path may name a file or a folder.
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str,
