@@ -38,7 +38,8 @@ def dictionaries(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str, bytes]
     known = docs.select("doc_id", "lang", "text").where("lang is not null and length(trim(text)) > 0")
     part = DICTIONARY_BYTES // texts
     start = F.floor(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) * F.greatest(F.lit(1), F.length("text") - part))
-    parts = bounded_sample(known, texts, ["lang"], ["doc_id"]).select(
+    chosen = bounded_sample(known.select("doc_id", "lang"), texts, ["lang"], ["doc_id"]).distinct()
+    parts = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select(
         "lang", F.substring("text", (start + 1).cast("int"), F.lit(part)).alias("part")
     ).orderBy("lang", "part").collect()
     found: dict[str, list[bytes]] = {}

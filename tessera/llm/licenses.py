@@ -29,7 +29,8 @@ NOTICES = {
 }
 LICENCE_FILES = ("license", "licence", "copying", "unlicense")
 LEAST_COSINE = 0.75
-MOST_SHARE = 0.1  # words in more texts than this never start a passage
+# Words of notices that say nothing by themselves and never start a passage.
+PLAIN_WORDS = {"a", "and", "any", "are", "by", "can", "for", "form", "free", "in", "is", "it", "of", "or", "person", "the", "this", "to", "under", "use", "with", "without", "work", "you"}
 GAP = 3  # words between a passage's telling words, at most
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -60,7 +61,7 @@ class Matcher:
     def __init__(self, shares: dict[str, float], notices: dict[str, list[str]]):
         self.weight = {w: -np.log(s + 1e-4) + 0.1 for w, s in shares.items()}
         self.other = max(self.weight.values(), default=1.0)
-        self.telling = {w for w, s in shares.items() if s <= MOST_SHARE}
+        self.telling = shares.keys() - PLAIN_WORDS
         self.notices = [(name, self.vector(_words(t))) for name, texts in notices.items() for t in texts]
 
     def vector(self, words: list[str]) -> dict[str, float]:

@@ -120,7 +120,7 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     a source form a source of their own."""
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     plan = mix(sized, source_targets(sized))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "due").orderBy(F.get("due", F.lit(0)))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "due").orderBy(F.get("due", F.lit(0)), "doc_id")
 
 
 def mixed(docs: DataFrame) -> DataFrame:
