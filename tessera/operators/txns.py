@@ -8,18 +8,15 @@ so that the choice never depends on input order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TXN_COLUMNS = ("txn_id", "account_id", "ts_ms", "amount", "received_at")
 
 
-def dedupe_transactions(txns: DataFrame) -> DataFrame:
-    """One row per ``txn_id``: ``txn_id, account_id, ts_ms, amount, received_at``.
-
-    ``min_by`` is a partial aggregate, so duplicates collapse map-side before
-    the shuffle on ``txn_id``.
-    """
+def first_delivery() -> Column:
+    """Aggregate over the deliveries of one transaction: the one that counts,
+    as a struct of all columns but ``txn_id``."""
     order = F.struct(
         F.col("received_at"),
         F.col("amount").isNull(),
@@ -27,12 +24,16 @@ def dedupe_transactions(txns: DataFrame) -> DataFrame:
         F.col("ts_ms"),
         F.col("account_id"),
     )
-    winner = F.struct(*[F.col(c) for c in TXN_COLUMNS if c != "txn_id"])
-    return (
-        txns.groupBy("txn_id")
-        .agg(F.min_by(winner, order).alias("__w"))
-        .select("txn_id", *[F.col(f"__w.{c}").alias(c) for c in TXN_COLUMNS if c != "txn_id"])
-    )
+    return F.min_by(F.struct(*[F.col(c) for c in TXN_COLUMNS if c != "txn_id"]), order)
+
+
+def dedupe_transactions(txns: DataFrame) -> DataFrame:
+    """One row per ``txn_id``: ``txn_id, account_id, ts_ms, amount, received_at``.
+
+    ``min_by`` is a partial aggregate, so duplicates collapse map-side before
+    the shuffle on ``txn_id``.
+    """
+    return txns.groupBy("txn_id").agg(first_delivery().alias("__w")).select("txn_id", "__w.*")
 
 
 def hit_ratio(df: DataFrame, predicate, scale: float = 1.0) -> DataFrame:

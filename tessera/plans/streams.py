@@ -2,14 +2,15 @@
 
 Each job streams its table with an explicit schema, processes every
 available micro-batch, and returns the job's result table.  Checkpoints
-and result tables go to fresh folders under the session's shared
-checkpoint folder.  Inputs here are bounded, so the alert jobs are told
-when the input has ended and write their last pending alerts.
+and result tables lie under ``root``.  A later run with the same ``root``
+goes on where the last one stopped; without one, the job starts anew in a
+fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import logs as log_ops
 from ..sources.streams import (
@@ -26,49 +27,43 @@ from ..streaming.runner import read_batches, run_stream
 from ..streaming.stays import LogStayMerger, StayMerger, merged_stays
 from ..workspace import fresh_dir
 
-FRAUD_COLUMNS = ["account_id", "txn_id", "ts_ms", "amount", "detail", "emitted_at"]
-PATTERN_COLUMNS = ["start_txn", "middle_txn", "end_txn", "account_id", "start_ts_ms", "end_ts_ms", "detail"]
-
-
-def fraud_alert_stream(spark: SparkSession, base: str) -> DataFrame:
+def fraud_alert_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fraud alerts from the transaction stream, each written once with
     its emission time."""
-    root = fresh_dir(spark, "fraud-stream")
-    fin = alerts.fraud_finalizer(spark, root)
-    fin.run(stream_table(spark, base, "txns", TXN_SCHEMA), f"{root}/checkpoint")
-    fin.flush()
-    return fin.output().select(*FRAUD_COLUMNS)
+    root = root or fresh_dir(spark, "fraud-stream")
+    found = alerts.fraud_stream(spark, root)
+    found.run(stream_table(spark, base, "txns", TXN_SCHEMA), f"{root}/checkpoint")
+    return found.alerts()
 
 
-def pattern_alert_stream(spark: SparkSession, base: str) -> DataFrame:
+def pattern_alert_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One alert per three-step pattern match found on the transaction stream."""
-    root = fresh_dir(spark, "pattern-stream")
-    fin = alerts.pattern_finalizer(spark, root)
-    fin.run(stream_table(spark, base, "txns", TXN_SCHEMA), f"{root}/checkpoint")
-    fin.flush()
-    return fin.output().select(*PATTERN_COLUMNS)
+    root = root or fresh_dir(spark, "pattern-stream")
+    found = alerts.pattern_stream(spark, root)
+    found.run(stream_table(spark, base, "txns", TXN_SCHEMA), f"{root}/checkpoint")
+    return found.alerts().withColumn("detail", F.lit(None).cast("string")).drop("emitted_at")
 
 
-def stream_word_count_batches(spark: SparkSession, base: str) -> DataFrame:
+def stream_word_count_batches(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Word counts per one-second batch of received lines."""
-    root = fresh_dir(spark, "word-count-stream")
+    root = root or fresh_dir(spark, "word-count-stream")
     words.run_word_count(stream_table(spark, base, "socket_lines", LINE_SCHEMA), f"{root}/counts",
                          f"{root}/checkpoint")
     return words.current_counts(spark, f"{root}/counts")
 
 
-def stream_merge_stays(spark: SparkSession, base: str) -> DataFrame:
+def stream_merge_stays(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Merged stays kept current from the stream of stay lines."""
-    root = fresh_dir(spark, "stay-stream")
+    root = root or fresh_dir(spark, "stay-stream")
     merger = StayMerger(spark, f"{root}/islands", f"{root}/rejects")
     run_stream(stream_table(spark, base, "stay_lines", STAY_LINE_SCHEMA), merger.process, f"{root}/checkpoint")
     return merged_stays(spark, f"{root}/islands")
 
 
-def stream_merge_stays_from_log(spark: SparkSession, base: str) -> DataFrame:
+def stream_merge_stays_from_log(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Merged stays kept current from the checkins topic, committing the
     offsets it processed."""
-    root = fresh_dir(spark, "log-stay-stream")
+    root = root or fresh_dir(spark, "log-stay-stream")
     merger = LogStayMerger(spark, f"{root}/islands", f"{root}/rejects", f"{root}/commits",
                            "stay-merger", "checkins")
     run_stream(stream_table(spark, base, "log_messages", MESSAGE_SCHEMA), merger.process,

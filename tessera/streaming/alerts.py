@@ -1,62 +1,131 @@
-"""Streaming fraud alerts and sequence-pattern alerts in event time."""
+"""Streaming fraud alerts and sequence-pattern alerts in event time.
 
-from __future__ import annotations
+Transactions arrive late and out of order, and a late one can add an alert
+or take back one that was written long ago.  Nothing is held back for that:
+an alert is written by the micro-batch that completes it, and each batch
+corrects what it changes, however late its rows are.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+1. The stream is de-duplicated by a streaming aggregation, so the state
+   store knows the delivery that counts for every transaction.
+2. Each micro-batch records the transactions it changed by event day.
+3. Only time slots near a change are computed again, by the same rule as in
+   the batch job.  Alerts found there and not yet standing are written;
+   standing alerts that no longer hold are marked as withdrawn.
 
-from ..operators import fraud, patterns
-from ..operators.txns import dedupe_transactions
-from ..sources.streams import TXN_SCHEMA
-from .finalizing import END_OF_TIME, EventTimeFinalizer
-
-# Transactions may arrive up to two days late; three days of lateness keep
-# every alert exact.
-DEFAULT_LATENESS_MS = 3 * 86_400_000
+All tables are change logs keyed by batch id: a batch only reads what
+earlier batches wrote and replaces its own rows when it is replayed.  So a
+stop and restart neither loses nor repeats an alert.
+"""
 
+from __future__ import annotations
 
-def _slice(arrived: DataFrame, lo: int | None, hi: int, look_back: int) -> DataFrame:
-    """De-duplicated transactions whose event time lies in the slice.
+from collections.abc import Callable, Sequence
 
-    Every delivery of a transaction that has a delivery in the slice takes
-    part in choosing the winning copy, so the choice equals the batch one.
-    """
-    lower = None if lo is None else lo - look_back
-    cond = F.col("ts_ms") <= hi if hi < END_OF_TIME else F.lit(True)
-    if lower is not None:
-        cond = cond & (F.col("ts_ms") > lower)
-    ids = arrived.where(cond).select("txn_id").distinct()
-    copies = arrived.join(ids, "txn_id", "left_semi")
-    winners = dedupe_transactions(copies)
-    return winners.where(cond)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import fraud, patterns
+from ..operators.txns import first_delivery
+from .runner import BATCH, read_batches, run_stream, write_batch
 
-def _in(col: str, lo: int | None, hi: int):
-    c = F.col(col) <= hi if hi < END_OF_TIME else F.lit(True)
-    return c if lo is None else c & (F.col(col) > lo)
+DAY_MS = 86_400_000
+EVENT_SCHEMA = "txn_id bigint, ts_ms bigint, account_id bigint, amount int, holds boolean, day int, batch_id bigint"
+FRAUD_SCHEMA = "account_id bigint, txn_id bigint, ts_ms bigint, amount int, detail string"
+PATTERN_SCHEMA = (
+    "start_txn bigint, middle_txn bigint, end_txn bigint, account_id bigint, start_ts_ms bigint, end_ts_ms bigint"
+)
 
 
-def fraud_finalizer(spark: SparkSession, root: str, lateness_ms: int = DEFAULT_LATENESS_MS,
-                    ttl_ms: int = fraud.TTL_MS) -> EventTimeFinalizer:
-    """Alerts become final once the watermark passes their own event time."""
+def _day(ts_ms: str) -> Column:
+    return F.floor(F.col(ts_ms) / F.lit(DAY_MS)).cast("int")
 
-    def emit(arrived: DataFrame, lo: int | None, hi: int) -> DataFrame:
-        txns = _slice(arrived, lo, hi, ttl_ms)
-        return fraud.fraud_alerts(txns, ttl_ms=ttl_ms).where(_in("ts_ms", lo, hi))
 
-    return EventTimeFinalizer(spark, root, TXN_SCHEMA, "ts_ms", lateness_ms, emit)
+def _standing(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a change log that hold after its newest change per key."""
+    rest = [c for c in log.columns if c not in (*keys, BATCH, "day")]
+    newest = F.max_by(F.struct(*rest), F.struct(BATCH, "holds"))
+    return log.groupBy(*keys).agg(newest.alias("__n")).select(*keys, "__n.*").where("holds").drop("holds")
 
 
-def pattern_finalizer(spark: SparkSession, root: str, lateness_ms: int = DEFAULT_LATENESS_MS,
-                      within_ms: int = patterns.WITHIN_MS) -> EventTimeFinalizer:
-    """A match starting at ``s`` is final once the watermark passes
-    ``s + within``: no later arrival can then change its middle or end."""
+class AlertStream:
+    """Keeps an alert table equal to ``rule`` over all transactions so far.
 
-    def emit(arrived: DataFrame, lo: int | None, hi: int) -> DataFrame:
-        lo_s = None if lo is None else lo - within_ms
-        hi_s = hi if hi >= END_OF_TIME else hi - within_ms
-        txns = _slice(arrived, lo_s, hi_s + within_ms if hi_s < END_OF_TIME else END_OF_TIME, 0)
-        found = patterns.pattern_matches(txns, within_ms=within_ms)
-        return found.where(_in("start_ts_ms", lo_s, hi_s)).withColumn("detail", F.lit(None).cast("string"))
+    ``rule`` maps de-duplicated transactions to alerts with the columns of
+    ``schema``.  An alert is identified by ``keys``: a transaction id and its
+    event time.  It may depend only on transactions less than ``reach_ms``
+    away from that time.
+    """
 
-    return EventTimeFinalizer(spark, root, TXN_SCHEMA, "ts_ms", lateness_ms, emit)
+    def __init__(self, spark: SparkSession, root: str, rule: Callable[[DataFrame], DataFrame],
+                 schema: str, keys: tuple[str, str], reach_ms: int):
+        self.spark = spark
+        self.events_path = f"{root}/events"
+        self.alerts_path = f"{root}/alerts"
+        self.rule = rule
+        self.schema = f"{schema}, emitted_at timestamp, holds boolean, day int, batch_id bigint"
+        self.columns = [field.split()[0] for field in schema.split(", ")]
+        self.keys = keys
+        self.reach_ms = reach_ms
+
+    def run(self, txns: DataFrame, checkpoint: str, **kw):
+        """Process the stream ``txns``; ``kw`` as in ``run_stream``."""
+        # Copies of a transaction may differ in their event time; a copy that
+        # no longer counts must vanish from where it stood.
+        latest = txns.groupBy("txn_id").agg(first_delivery().alias("first"), F.collect_set("ts_ms").alias("times"))
+        return run_stream(latest, self.process, checkpoint, output_mode="update", **kw)
+
+    def process(self, latest: DataFrame, batch_id: int) -> None:
+        """foreachBatch body over the transactions that got a delivery."""
+        placed = latest.select("txn_id", F.explode("times").alias("ts_ms"), "first").select(
+            "txn_id", "ts_ms", "first.account_id", "first.amount",
+            (F.col("ts_ms") == F.col("first.ts_ms")).alias("holds"), _day("ts_ms").alias("day"),
+        )
+        write_batch(placed, self.events_path, batch_id, partition_by=("day",))
+        events = read_batches(self.spark, self.events_path, EVENT_SCHEMA, before=batch_id + 1)
+        changed = events.where(F.col(BATCH) == batch_id).select(self._slot("ts_ms").alias("slot")).distinct()
+
+        def near(rows: DataFrame, time: str, steps: int) -> DataFrame:
+            """Rows at most ``steps`` slots from a change."""
+            slots = changed.select(F.explode(F.sequence(F.col("slot") - steps, F.col("slot") + steps)).alias("__slot")).distinct()
+            return rows.withColumn("__slot", self._slot(time)).join(slots, "__slot", "left_semi").drop("__slot")
+
+        # One number for each event day near a change; other days' files are not read.
+        first, last = (F.floor((F.col("slot") + n) * self.reach_ms / F.lit(DAY_MS)).cast("int") for n in (-2, 3))
+        days = [r[0] for r in changed.select(F.explode(F.sequence(first, last))).distinct().collect()]
+        if not days:
+            return
+        in_days = F.col("day").isin(days)
+        time = self.keys[1]
+        txns = _standing(near(events.where(in_days), "ts_ms", 2), ["txn_id", "ts_ms"])
+        found = near(self.rule(txns).select(*self.columns), time, 1)
+        written = read_batches(self.spark, self.alerts_path, self.schema, before=batch_id).where(in_days)
+        known = _standing(near(written, time, 1), self.keys).select(*self.columns)
+        sides = found.withColumn("__new", F.lit(True)).unionByName(known.withColumn("__new", F.lit(False)))
+        changes = sides.groupBy(*self.columns).agg(
+            F.bool_and("__new").alias("holds"), F.bool_or("__new").alias("__found")
+        ).where(F.col("holds") == F.col("__found")).drop("__found")
+        write_batch(
+            changes.withColumns({"emitted_at": F.current_timestamp(), "day": _day(time)}),
+            self.alerts_path, batch_id, partition_by=("day",),
+        )
+
+    def _slot(self, time: str) -> Column:
+        return F.floor(F.col(time) / F.lit(self.reach_ms))
+
+    def alerts(self) -> DataFrame:
+        """The alerts that stand, with ``emitted_at``, when each was written."""
+        return _standing(read_batches(self.spark, self.alerts_path, self.schema), self.keys).select(
+            *self.columns, "emitted_at"
+        )
+
+
+def fraud_stream(spark: SparkSession, root: str, ttl_ms: int = fraud.TTL_MS) -> AlertStream:
+    """Small-then-large alerts, kept under ``root``."""
+    return AlertStream(spark, root, lambda txns: fraud.fraud_alerts(txns, ttl_ms=ttl_ms),
+                       FRAUD_SCHEMA, ("txn_id", "ts_ms"), ttl_ms)
+
+
+def pattern_stream(spark: SparkSession, root: str, within_ms: int = patterns.WITHIN_MS) -> AlertStream:
+    """Three-step pattern matches, kept under ``root``."""
+    return AlertStream(spark, root, lambda txns: patterns.pattern_matches(txns, within_ms=within_ms),
+                       PATTERN_SCHEMA, ("start_txn", "start_ts_ms"), within_ms)

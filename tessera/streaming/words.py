@@ -1,12 +1,9 @@
 """Word counts per one-second batch of received lines.
 
 The second of a line is its ``received_at`` truncated to the whole second;
-counts belong to that second only.  A streaming aggregation keeps the
-running count of each (second, word) in the state store and emits the
-rows a micro-batch changed (update mode); each micro-batch upserts those
-rows into the result table, so a second split over several micro-batches
-ends with its full count, whatever the batching.  The watermark bounds the
-state: seconds older than ``lateness`` behind the newest line are final.
+counts belong to that second only.  Each micro-batch writes the counts of
+its own lines under its batch id, and readers add up the parts of a second.
+So a line counts however late it is, and no state has to be kept.
 """
 
 from __future__ import annotations
@@ -15,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.words import tokens
-from .runner import BATCH, read_batches, run_stream, write_batch
+from .runner import read_batches, run_stream, write_batch
 
 RESULT_SCHEMA = "batch_start timestamp, word string, n long, batch_id long"
 
 
-def per_second_counts(lines: DataFrame, lateness: str = "10 seconds") -> DataFrame:
-    """Streaming ``batch_start, word, n`` (update mode) over ``received_at, line``."""
-    seconds = lines.withWatermark("received_at", lateness).select(
-        F.window("received_at", "1 second").start.alias("batch_start"), "line"
-    )
+def per_second_counts(lines: DataFrame) -> DataFrame:
+    """``batch_start, word, n`` over ``received_at, line``."""
+    seconds = lines.select(F.date_trunc("second", "received_at").alias("batch_start"), "line")
     return (
         tokens(seconds, "line", "space", keep=("batch_start",))
         .groupBy("batch_start", "word")
@@ -35,13 +30,13 @@ def per_second_counts(lines: DataFrame, lateness: str = "10 seconds") -> DataFra
 def run_word_count(lines: DataFrame, result_path: str, checkpoint: str, **kw):
     """Keep the per-second counts table at ``result_path`` current."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("batch_start", "word", "n"), result_path, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(per_second_counts(batch), result_path, batch_id)
 
-    return run_stream(per_second_counts(lines), upsert, checkpoint, output_mode="update", **kw)
+    return run_stream(lines, store, checkpoint, **kw)
 
 
 def current_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """The result table: the latest count of every (second, word)."""
+    """The result table: the count of every (second, word) so far."""
     rows = read_batches(spark, result_path, RESULT_SCHEMA)
-    return rows.groupBy("batch_start", "word").agg(F.max_by("n", BATCH).alias("n"))
+    return rows.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))

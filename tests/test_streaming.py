@@ -86,28 +86,52 @@ def _txn_rows(n, seed):
 
 def test_fraud_and_pattern_streams_equal_batch_across_restarts(spark):
     rows = _txn_rows(400, 9)
+    # A delivery that came first but arrives last, with another event time.
+    rows.append((7, 2, 1_000, 9, rows[0][4] - dt.timedelta(hours=1)))
     root = tempfile.mkdtemp(prefix="alerts-")
     src = f"{root}/src"
-    fin_f = alerts.fraud_finalizer(spark, f"{root}/fraud", lateness_ms=700_000)
-    fin_p = alerts.pattern_finalizer(spark, f"{root}/pattern", lateness_ms=700_000)
-    step = 100
+    step = 135
     for i in range(0, len(rows), step):
         _drop(spark, src, f"txns-{i:04d}", rows[i:i + step], TXN_SCHEMA)
-        stream = stream_folder(spark, src, TXN_SCHEMA, max_files_per_trigger=1)
-        fin_f.run(stream, f"{root}/fraud-checkpoint")
-        fin_p.run(stream_folder(spark, src, TXN_SCHEMA, max_files_per_trigger=1), f"{root}/pattern-checkpoint")
-    fin_f.flush()
-    fin_f.flush()
-    fin_p.flush()
-    txns = dedupe_transactions(spark.createDataFrame(rows, TXN_SCHEMA))
-    cols = ["account_id", "txn_id", "ts_ms", "amount", "detail"]
-    assert _rows(fin_f.output(), cols) == _rows(fraud.fraud_alerts(txns), cols)
-    pcols = ["start_txn", "middle_txn", "end_txn", "account_id", "start_ts_ms", "end_ts_ms"]
-    got = _rows(fin_p.output(), pcols)
-    assert got == _rows(patterns.pattern_matches(txns), pcols)
-    assert len(got) == len(set(r[0] for r in got))
-    emitted = fin_f.output().agg(F.min("emitted_at")).first()[0]
-    assert emitted is None or emitted > dt.datetime(2025, 3, 2)
+        found = alerts.fraud_stream(spark, f"{root}/fraud")
+        matched = alerts.pattern_stream(spark, f"{root}/pattern")
+        found.run(stream_folder(spark, src, TXN_SCHEMA, max_files_per_trigger=1), f"{root}/fraud-checkpoint")
+        matched.run(stream_folder(spark, src, TXN_SCHEMA, max_files_per_trigger=1), f"{root}/pattern-checkpoint")
+        # Alerts are complete after every batch, not only at the end.
+        txns = dedupe_transactions(spark.createDataFrame(rows[:i + step], TXN_SCHEMA))
+        cols = ["account_id", "txn_id", "ts_ms", "amount", "detail"]
+        assert _rows(found.alerts(), cols) == _rows(fraud.fraud_alerts(txns), cols)
+        pcols = ["start_txn", "middle_txn", "end_txn", "account_id", "start_ts_ms", "end_ts_ms"]
+        assert _rows(matched.alerts(), pcols) == _rows(patterns.pattern_matches(txns), pcols)
+
+
+def test_late_transactions_add_and_withdraw_alerts_once(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    src = f"{root}/src"
+    t = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+    day = 86_400_000
+    batches = [
+        # Small then large within a minute: transaction 2 alerts at once.
+        [(1, 1, 10 * day, 0, t), (2, 1, 10 * day + 50_000, 9, t), (3, 1, 5 * day + 20_000, 8, t)],
+        # Five days late: a small amount before transaction 3.
+        [(4, 1, 5 * day + 10_000, 1, t + dt.timedelta(days=5))],
+        # A large amount between 1 and 2 takes the alert over.
+        [(5, 1, 10 * day + 30_000, 7, t + dt.timedelta(days=6))],
+        # A second delivery changes nothing.
+        [(2, 1, 10 * day + 50_000, 9, t + dt.timedelta(days=7))],
+    ]
+    seen, emitted = [], []
+    for i, rows in enumerate(batches):
+        _drop(spark, src, f"txns-{i}", rows, TXN_SCHEMA)
+        found = alerts.fraud_stream(spark, f"{root}/fraud")
+        found.run(stream_folder(spark, src, TXN_SCHEMA), f"{root}/checkpoint")
+        now = {r.txn_id: r.emitted_at for r in found.alerts().collect()}
+        seen.append(sorted(now))
+        emitted.append(now)
+    assert seen == [[2], [2, 3], [3, 5], [3, 5]]
+    assert emitted[1][2] == emitted[0][2] and emitted[3] == emitted[2]
+    log = spark.read.parquet(f"{root}/fraud/alerts")
+    assert sorted((r.txn_id, r.holds) for r in log.collect()) == [(2, False), (2, True), (3, True), (5, True)]
 
 
 MSG_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
