@@ -40,13 +40,13 @@ def rejected_changes(changes: DataFrame, key: str = "pk") -> DataFrame:
 
 
 def valid_changes(changes: DataFrame, key: str = "pk") -> DataFrame:
-    """Valid changes, one row per ``seq``, with ``op`` normalized."""
+    """Valid changes with ``op`` normalized; repeats are kept, since taking
+    any of them gives the same table."""
     return (
         classify_changes(changes, key)
         .where(F.col("reason").isNull())
         .withColumn("op", normalized_op())
         .drop("reason")
-        .dropDuplicates(["seq"])
     )
 
 

@@ -54,22 +54,19 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def group_start_offsets(log: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """``partition, start``: where the group resumes reading each partition
-    of ``topic`` - its latest commit, or the first retained offset."""
-    first = log.where(F.col("topic") == topic).groupBy("partition").agg(F.min("offset").alias("__first"))
-    latest = latest_commits(commits, group).where(F.col("topic") == topic).select("partition", "committed")
-    return first.join(latest, "partition", "left").select(
-        "partition", F.coalesce("committed", "__first").alias("start")
-    )
+def group_positions(commits: DataFrame, group: str, topic: str) -> DataFrame:
+    """``partition, start``: the group's latest commit per partition of ``topic``."""
+    latest = latest_commits(commits.where(F.col("topic") == topic), group)
+    return latest.select("partition", F.col("committed").alias("start"))
 
 
-def read_from(log: DataFrame, starts: DataFrame, topic: str) -> DataFrame:
-    """Messages of ``topic`` at or after each partition's start offset."""
+def read_from(log: DataFrame, positions: DataFrame, topic: str) -> DataFrame:
+    """Messages of ``topic`` at or after each partition's position; a
+    partition without one is read from its first retained message."""
     msgs = log.where(F.col("topic") == topic)
-    return msgs.join(starts, "partition", "inner").where(F.col("offset") >= F.col("start")).select(
-        "partition", "offset", "timestamp", "key", "value"
-    )
+    return msgs.join(positions, "partition", "left").where(
+        F.col("start").isNull() | (F.col("offset") >= F.col("start"))
+    ).select("partition", "offset", "timestamp", "key", "value")
 
 
 def replay(log: DataFrame, topic: str, from_offsets: dict[int, int] | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.localtime import format_local_time, local_date, parse_local_time
 from ..functions.text import split_fields
 from ..sources.tables import spread_small_input
+from ..workspace import cut_lineage
 from .intervals import DEFAULT_CHUNK_SECONDS, merge_intervals
 from .relational import dense_positions, top_k_per_group
 
@@ -98,6 +99,22 @@ def quarantine_stay_lines(lines: DataFrame, line_col: str = "line",
     )
 
 
+def split_stay_lines(lines: DataFrame, line_col: str = "line",
+                     keep: tuple[str, ...] = ("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """The results of ``parse_stay_lines`` and ``quarantine_stay_lines`` from
+    one parse, which is written once; each result reads only its own part."""
+    good = F.col("reason").isNull()
+    parsed = classify_stay_lines(spread_small_input(lines), line_col).select(
+        *keep, *[F.when(good, F.col(c)).alias(c) for c in ("user", "location", "start_s", "minutes")],
+        F.when(~good, F.col(line_col)).alias("line"), "reason", good.alias("parsed"),
+    )
+    stage = cut_lineage(parsed, partition_by=("parsed",))
+    return (
+        stage.where("parsed").select(*keep, "user", "location", "start_s", "minutes"),
+        stage.where("not parsed").select(*keep, "line", "reason"),
+    )
+
+
 def stay_end(stays: DataFrame) -> DataFrame:
     """Add ``end_s``: the stay's closed interval is ``[start_s, end_s]``."""
     return stays.withColumn("end_s", F.col("start_s") + F.col("minutes") * 60)

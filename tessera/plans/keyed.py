@@ -46,13 +46,15 @@ def apply_changes_to_table(spark: SparkSession, name: str, changes: DataFrame) -
     return spark.read.parquet(path)
 
 
-def keyed_apply_changes(spark: SparkSession, base: str) -> DataFrame:
+def keyed_apply_changes(spark: SparkSession, base: str, rejects: str | None = None) -> DataFrame:
     """The keyed table after the whole change batch, committed once.
 
     The catalog table ``keyed_table`` of the folder starts from the input
     table, whose files are never modified, and keeps what earlier runs and
-    other writers committed.
+    other writers committed.  Changes that cannot be applied are written to
+    the new folder ``rejects`` (default: a fresh one) with the reason.
     """
+    write_new_parquet(keyed_change_rejects(spark, base), rejects or fresh_dir(spark, "rejected-changes"))
     name = table_in_folder(spark, base, TABLE)
     create_keyed_table(spark, name, f"{base.rstrip('/')}/keyed_base.parquet", KEY, {KEY: "string", "col": "string"})
     return apply_changes_to_table(spark, name, _changes(spark, base))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ..functions import localtime
 from ..functions.text import split_fields
 from ..operators import stays as ops
+from ..sources.sinks import write_new_parquet
 from ..sources.tables import read_table
 from ..sources.text import read_numbered_lines
+from ..workspace import fresh_dir
 from .publish import publish_text
 
 DEFAULT_RANGE_PARTITIONS = 16
@@ -19,11 +21,24 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stay_lines")
 
 
-def parse_stay_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Typed stays (file_name, line_no, user, location, start_s, minutes)."""
+def _stays(spark: SparkSession, base: str) -> DataFrame:
     return ops.parse_stay_lines(_lines(spark, base))
 
 
+def _set_aside(spark: SparkSession, lines: DataFrame, rejects: str | None) -> DataFrame:
+    """Typed stays of ``lines``; rejected lines go to the new folder
+    ``rejects`` (default: a fresh one) with their reason."""
+    stays, rejected = ops.split_stay_lines(lines)
+    write_new_parquet(rejected, rejects or fresh_dir(spark, "rejected-stay-lines"))
+    return stays
+
+
+def parse_stay_lines(spark: SparkSession, base: str, rejects: str | None = None) -> DataFrame:
+    """Typed stays (file_name, line_no, user, location, start_s, minutes);
+    lines that cannot be read are written to ``rejects`` with the reason."""
+    return _set_aside(spark, _lines(spark, base), rejects)
+
+
 def stay_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stay lines left out of the typed stays, with the reason."""
     return ops.quarantine_stay_lines(_lines(spark, base))
@@ -53,7 +68,7 @@ def parse_local_time(spark: SparkSession, base: str) -> DataFrame:
 def format_local_time(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct parsed start instant with its local ISO text."""
     return (
-        parse_stay_lines(spark, base)
+        _stays(spark, base)
         .select("start_s")
         .distinct()
         .withColumn("text", localtime.format_local_time(F.col("start_s"), ops.LOCAL_OFFSET_SECONDS))
@@ -62,20 +77,22 @@ def format_local_time(spark: SparkSession, base: str) -> DataFrame:
 
 def merged_stays_sum(spark: SparkSession, base: str) -> DataFrame:
     """Merged stays whose minutes are the sum of their members (lazy)."""
-    return ops.merge_stays(parse_stay_lines(spark, base), "sum")
+    return ops.merge_stays(_stays(spark, base), "sum")
 
 
-def merge_stays_sum(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def merge_stays_sum(spark: SparkSession, base: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
     """The merge job: merged stays (sum of minutes), also written as
-    ``user,location,start_text`` TAB ``minutes`` lines to a new folder."""
-    merged = merged_stays_sum(spark, base)
+    ``user,location,start_text`` TAB ``minutes`` lines to a new folder.
+    Lines that cannot be read are written to ``rejects``."""
+    merged = ops.merge_stays(parse_stay_lines(spark, base, rejects), "sum")
     return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, "sum"), "merged-stays", out)
 
 
-def merge_stays_span(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def merge_stays_span(spark: SparkSession, base: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
     """Merged stays whose minutes are the elapsed span, also written as
-    ``user,location,start_text,minutes`` lines to a new folder."""
-    merged = ops.merge_stays(parse_stay_lines(spark, base), "span")
+    ``user,location,start_text,minutes`` lines to a new folder.
+    Lines that cannot be read are written to ``rejects``."""
+    merged = ops.merge_stays(parse_stay_lines(spark, base, rejects), "span")
     return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, "span"), "merged-spans", out)
 
 
@@ -92,30 +109,32 @@ def user_top_locations(spark: SparkSession, base: str) -> DataFrame:
 def stay_gaps_per_user(spark: SparkSession, base: str) -> DataFrame:
     """Per user and location: merged stays, and how often and how long the
     user was away between them."""
-    return ops.stay_gaps(parse_stay_lines(spark, base))
+    return ops.stay_gaps(_stays(spark, base))
 
 
 def stay_file_delay(spark: SparkSession, base: str) -> DataFrame:
     """Per daily stay folder: stays, stays filed after their own day, and
     the largest lag in days."""
-    return ops.file_delays(parse_stay_lines(spark, base))
+    return ops.file_delays(_stays(spark, base))
 
 
 def sequence_stays_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Stays clustered by (user, location) with their start-order position."""
-    return ops.sequence_stays(parse_stay_lines(spark, base))
+    return ops.sequence_stays(_stays(spark, base))
 
 
 def range_partition_stays(spark: SparkSession, base: str) -> DataFrame:
     """Stays split into sampled key ranges and sorted within each range."""
-    stays = parse_stay_lines(spark, base).select("user", "location", "start_s", "minutes")
+    stays = _stays(spark, base).select("user", "location", "start_s", "minutes")
     return ops.range_partition_stays(stays, DEFAULT_RANGE_PARTITIONS)
 
 
-def merge_stay_files(spark: SparkSession, folder: str, out: str, measure: str = "sum") -> DataFrame:
+def merge_stay_files(spark: SparkSession, folder: str, out: str, measure: str = "sum",
+                     rejects: str | None = None) -> DataFrame:
     """The merge job over raw stay files: every CSV file under ``folder``
-    is read as numbered text lines, parsed (rejects set aside), merged and
-    written to the new folder ``out`` as text lines."""
+    is read as numbered text lines, parsed (rejected lines go to the new
+    folder ``rejects``), merged and written to the new folder ``out`` as
+    text lines."""
     lines = read_numbered_lines(spark, folder)
-    merged = ops.merge_stays(ops.parse_stay_lines(lines), measure)
+    merged = ops.merge_stays(_set_aside(spark, lines, rejects), measure)
     return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, measure), "merged-stays", out)

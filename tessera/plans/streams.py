@@ -9,6 +9,8 @@ fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ from ..sources.streams import (
     TXN_SCHEMA,
     stream_table,
 )
-from ..sources.tables import read_table
 from ..streaming import alerts, words
-from ..streaming.logs import GroupConsumer
-from ..streaming.runner import read_batches, run_stream
+from ..streaming.logs import STORED_SCHEMA, GroupConsumer
+from ..streaming.runner import BATCH, read_batches, run_stream
 from ..streaming.stays import LogStayMerger, StayMerger, merged_stays
-from ..workspace import fresh_dir
+from ..workspace import cut_lineage, fresh_dir
+from .logs import CHECKINS, MERGE_GROUP, commit_history
 
 def fraud_alert_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fraud alerts from the transaction stream, each written once with
@@ -65,23 +67,25 @@ def stream_merge_stays_from_log(spark: SparkSession, base: str, root: str | None
     offsets it processed."""
     root = root or fresh_dir(spark, "log-stay-stream")
     merger = LogStayMerger(spark, f"{root}/islands", f"{root}/rejects", f"{root}/commits",
-                           "stay-merger", "checkins")
+                           MERGE_GROUP, CHECKINS)
     run_stream(stream_table(spark, base, "log_messages", MESSAGE_SCHEMA), merger.process,
                f"{root}/checkpoint")
     return merged_stays(spark, f"{root}/islands")
 
 
-def log_consume_group(spark: SparkSession, base: str) -> DataFrame:
-    """The stay-merger group reading checkins from its committed positions."""
-    root = fresh_dir(spark, "group-consumer")
-    starts = log_ops.group_start_offsets(
-        read_table(spark, base, "log_messages"), read_table(spark, base, "offset_commits"),
-        "stay-merger", "checkins",
-    )
-    consumer = GroupConsumer(spark, starts, f"{root}/messages", f"{root}/commits", "stay-merger", "checkins")
+def log_consume_group(spark: SparkSession, base: str, root: str | None = None, history: str | None = None) -> DataFrame:
+    """The stay-merger group reading checkins from its committed positions.
+
+    Its commits go to the commit history in folder ``history`` (default:
+    one under ``root``), where the group's next consumer finds them.
+    """
+    root = root or fresh_dir(spark, "group-consumer")
+    history = history or f"{root}/commits"
+    run = uuid.uuid5(uuid.NAMESPACE_URL, root).hex
+    # What this consumer has read itself is known from its checkpoint.
+    commits = commit_history(spark, base, history, without=run)
+    positions = cut_lineage(log_ops.group_positions(commits, MERGE_GROUP, CHECKINS))
+    consumer = GroupConsumer(spark, positions, f"{root}/messages", f"{history}/run={run}", MERGE_GROUP, CHECKINS)
     run_stream(stream_table(spark, base, "log_messages", MESSAGE_SCHEMA), consumer.process,
                f"{root}/checkpoint")
-    stored = read_batches(spark, f"{root}/messages",
-                          "partition int, offset bigint, timestamp timestamp, key string, value string, "
-                          "batch_id bigint")
-    return stored.select("partition", "offset", "timestamp", "key", "value")
+    return read_batches(spark, f"{root}/messages", STORED_SCHEMA).drop(BATCH)

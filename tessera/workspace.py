@@ -33,16 +33,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df, spark: SparkSession | None = None):
+def cut_lineage(df, spark: SparkSession | None = None, partition_by: tuple[str, ...] = ()):
     """Materialise ``df`` once and return a DataFrame that reads the result.
 
     The rows are written as a Parquet table in a fresh folder under the
     shared root and read back, so later steps that use the result more than
     once neither recompute it nor depend on its lineage; the table survives
     the loss of executors.  (A reliable ``checkpoint()`` would compute the
-    input twice unless it were also cached.)
+    input twice unless it were also cached.)  Readers that filter on
+    ``partition_by`` columns only read matching files.
     """
     spark = spark or df.sparkSession
     path = fresh_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

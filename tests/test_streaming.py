@@ -157,12 +157,9 @@ def test_log_consumers_resume_without_loss_or_repeats(spark):
     commits = spark.createDataFrame([("g", "checkins", 0, 11, None, t)],
                                     "group_id string, topic string, partition int, committed long, "
                                     "metadata string, commit_ts timestamp")
-    all_rows = []
     for i, rows in enumerate(batches):
         _drop(spark, src, f"log_messages-{i}", rows, MSG_SCHEMA)
-        all_rows += rows
-        log = spark.createDataFrame(all_rows[:3], MSG_SCHEMA)
-        starts = log_ops.group_start_offsets(log, commits, "g", "checkins")
+        starts = log_ops.group_positions(commits, "g", "checkins")
         consumer = GroupConsumer(spark, starts, f"{root}/read", f"{root}/commits", "g", "checkins")
         run_stream(stream_folder(spark, src, MESSAGE_SCHEMA, max_files_per_trigger=1), consumer.process,
                    f"{root}/consumer-checkpoint")
