@@ -1,6 +1,5 @@
 """Wide-column cells, keyed tables and partitioned logs."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import cells, keyed, logs
