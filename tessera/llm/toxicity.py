@@ -1,11 +1,11 @@
 """Toxicity by nearest labelled examples.
 
-Texts are compared by the TF-IDF cosine of their character sequences.  Only
-sequences that are much more frequent in toxic than in clean examples carry
-weight, since the others say nothing about toxicity and would let chance
-resemblances decide.  The examples lie in an inverted index whose lists are
-cut into blocks with their largest weight; blocks that cannot hold one of
-the nearest examples any more are skipped, so the neighbours are exact.
+Texts are compared by the cosine of their weighted character sequences.  Only
+sequences that make up a much larger part of toxic than of clean examples
+carry weight, since the others say nothing about toxicity and would let chance
+resemblances decide.  The text's length is one more coordinate, so a sequence
+that a long text holds once by chance differs from one that a text repeats.
+The examples lie in an inverted index, and the neighbours are exact.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from .sampling import bounded_sample
 
 EXAMPLES = 4_000  # labelled texts of each class
 MOST_TERMS = 4_096
-LIFT = 8.0  # how much more frequent a term is in toxic examples
-LEAST_SHARE = 0.005  # of toxic examples that hold it
-LENGTHS = (4, 5)  # characters of a term
+LIFT = 8.0  # how much more often a term occurs in toxic examples, by their length
+LEAST_TEXTS = 3  # toxic examples that hold it
+LEAST_GAIN = 15.0  # its occurrences there times the logarithm of its lift
+LENGTHS = (4, 5, 6)  # characters of a term
+PLAIN = 100  # characters of text that count as much as a term of weight 1
 NEIGHBOURS = 15
-BLOCK = 64
 PRIOR_WEIGHT = 0.5  # what the share of toxic texts counts beside the neighbours
 _TABLE = 1 << 20
 _POINTS_AT_ONCE = 1 << 20
@@ -67,17 +68,17 @@ def _batches(texts: pa.Array):
 
 @dataclass
 class Examples:
-    """Inverted index over unit vectors of weighted terms."""
+    """Inverted index over unit vectors of weighted terms and the length."""
 
     vocabulary: np.ndarray  # sorted term hashes
-    idf: np.ndarray
+    weights: np.ndarray  # of the terms
     ids: np.ndarray  # the examples
     toxic: np.ndarray
-    weight: np.ndarray  # how many labelled texts an example stands for
-    starts: np.ndarray  # [term, block]: where the block's entries start
-    rows: np.ndarray  # entries: example and weight
+    stands: np.ndarray  # how many labelled texts an example stands for
+    plain: np.ndarray  # the length's coordinate
+    starts: np.ndarray  # where each term's entries start
+    rows: np.ndarray  # entries: example and coordinate
     values: np.ndarray
-    largest: np.ndarray  # [term, block]
     prior: float
 
     def __post_init__(self):
@@ -93,33 +94,30 @@ class Examples:
         same = self.vocabulary[at] == value if len(self.vocabulary) else np.zeros(len(at), bool)
         return owner[same], at[same]
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, term: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """The terms, their coordinates and the length's, as a unit vector."""
+        term, count = np.unique(term, return_counts=True)
+        value, plain = count * self.weights[term], size / PLAIN
+        norm = np.sqrt(value @ value + plain * plain)
+        return term, value / norm, plain / norm
+
+    def nearest(self, term: np.ndarray, value: np.ndarray, plain: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine with a unit vector, and the cosines."""
-        bounds = weight @ self.largest[term]
-        order = np.argsort(-bounds, kind="stable")
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), 8):
-            blocks = order[at : at + 8]
-            if bounds[blocks[0]] <= 0 or len(cosines) == k and cosines[-1] > bounds[blocks[0]] + 1e-9:
-                break
-            start = self.starts[term][:, blocks].ravel()
-            size = self.starts[term][:, blocks + 1].ravel() - start
-            entry = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-            total = np.bincount(self.rows[entry], np.repeat(np.repeat(weight, len(blocks)), size) * self.values[entry])
-            new = np.flatnonzero(total)
-            rows, cosines = np.append(rows, new), np.append(cosines, total[new])
-            best = np.lexsort((self.ids[rows], -cosines))[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, term: np.ndarray) -> tuple[float, list[int]]:
-        """(score, ids of the nearest examples) of a text with these terms."""
+        start = self.starts[term]
+        size = self.starts[term + 1] - start
+        entry = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cosines = np.bincount(self.rows[entry], np.repeat(value, size) * self.values[entry], len(self.ids)) + plain * self.plain
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        rows = np.flatnonzero(cosines >= least)
+        rows = rows[np.lexsort((self.ids[rows], -cosines[rows]))[:k]]
+        return rows, cosines[rows]
+
+    def score(self, term: np.ndarray, size: int) -> tuple[float, list[int]]:
+        """(score, ids of the nearest examples) of a text of ``size`` characters with these terms."""
         if not len(term):
             return self.prior, []
-        term, count = np.unique(term, return_counts=True)
-        weight = (1 + np.log(count)) * self.idf[term]
-        rows, cosines = self.nearest(term, weight / np.linalg.norm(weight), NEIGHBOURS)
-        votes = cosines**2 * self.weight[rows]
+        rows, cosines = self.nearest(*self.vector(term, size), NEIGHBOURS)
+        votes = cosines**2 * self.stands[rows]
         score = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
         return float(score), self.ids[rows[:3]].tolist()
 
@@ -136,7 +134,8 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
     # The sample is bounded, so it may go to every task.
     texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text"))
     totals = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
-    used = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
+    sizes = texts.groupBy("toxic").agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
+    used, length = {r[0]: r[1] for r in sizes}, {r[0]: max(1, r[2]) for r in sizes}
 
     def frequencies(batches):
         for batch in batches:
@@ -147,35 +146,35 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
                 order = np.lexsort((owner, value))
                 owner, value = owner[order], value[order]
                 new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
-                value, bad = value[new], toxic[at : at + len(held)][owner[new]]
+                bad = toxic[at : at + len(held)][owner]
                 term, which = np.unique(value, return_inverse=True)
-                bad = np.bincount(which, bad, minlength=len(term)).astype(np.int64)
-                every = np.bincount(which, minlength=len(term))
-                yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(bad), pa.array(every - bad)], ["term", "bad", "good"])
+                counts = [np.bincount(which, w, len(term)).astype(np.int64) for w in (bad, 1 - bad, bad * new)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (term, *counts)], ["term", "bad", "good", "texts"])
                 at += len(held)
 
-    share = F.col("bad") / max(1, used.get(1.0, 0))
-    lift = (F.col("bad") + 0.5) / max(1, used.get(1.0, 0)) / ((F.col("good") + 0.5) / max(1, used.get(0.0, 0)))
+    lift = (F.col("bad") + 0.5) / length.get(1.0, 1) / ((F.col("good") + 0.5) / length.get(0.0, 1))
+    gain = F.col("bad") * F.log("lift")
     picked = (
-        texts.select("toxic", "text").mapInArrow(frequencies, "term bigint, bad bigint, good bigint")
-        .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .where((share >= LEAST_SHARE) & (F.col("bad") >= 3) & (lift >= LIFT))
-        .orderBy(F.desc("bad"), "term").limit(MOST_TERMS).collect()
+        texts.select("toxic", "text").mapInArrow(frequencies, "term bigint, bad bigint, good bigint, texts bigint")
+        .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("bad", "good", "texts")])
+        .withColumn("lift", lift).where((F.col("texts") >= LEAST_TEXTS) & (F.col("lift") >= LIFT) & (gain >= LEAST_GAIN))
+        .orderBy(gain.desc(), "term").limit(MOST_TERMS).select("term", "lift").collect()
     )
-    vocabulary = np.array(sorted(r["term"] for r in picked), np.int64)
-    held = {r["term"]: r["bad"] + r["good"] for r in picked}
-    idf = np.log((1 + sum(used.values())) / np.array([1 + held[t] for t in vocabulary.tolist()]))
-    empty = Examples(vocabulary, idf, *[np.zeros(0)] * 7, 0.0)
+    picked.sort()
+    vocabulary = np.array([r["term"] for r in picked], np.int64)
+    empty = Examples(vocabulary, np.log([r["lift"] for r in picked]), *[np.zeros(0)] * 7, 0.0)
 
     def vectors(batches):
         for batch in batches:
             lists = []
-            for held in _batches(batch.column(2)):
+            for held in _batches(batch.column(3)):
                 owner, term = empty.known(*terms(held))
                 lists += [np.sort(term[owner == i]).tolist() for i in range(len(held))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "toxic", "size", "terms"])
 
-    rows = texts.select("doc_id", "toxic", "text").mapInArrow(vectors, "doc_id bigint, toxic double, terms array<bigint>").orderBy("doc_id").collect()
+    rows = texts.select("doc_id", "toxic", F.length("text").alias("size"), "text").mapInArrow(
+        vectors, "doc_id bigint, toxic double, size int, terms array<bigint>"
+    ).orderBy("doc_id").collect()
     stands = {label: totals.get(label, 0) / n for label, n in used.items()}
     plain = [stands[r["toxic"]] * np.array([r["toxic"], 1]) for r in rows if not r["terms"]]
     bad, every = np.sum(plain, axis=0) if plain else (0.0, 0.0)
@@ -183,25 +182,16 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
 
 
 def _indexed(empty: Examples, rows: list, stands: dict[float, float], prior: float) -> Examples:
-    # Toxic examples lie together, and so do alike ones, which keeps the blocks' bounds low.
-    rows = sorted(rows, key=lambda r: (r["toxic"], r["terms"]))
-    n, blocks = len(empty.vocabulary), -(-len(rows) // BLOCK)
-    term, example, value = [], [], []
-    for i, row in enumerate(rows):
-        t, count = np.unique(row["terms"], return_counts=True)
-        weight = (1 + np.log(count)) * empty.idf[t]
-        term.append(t), example.append(np.full(len(t), i)), value.append(weight / np.linalg.norm(weight))
-    term, example, value = (np.concatenate(x) if rows else np.zeros(0, np.int64) for x in (term, example, value))
-    order = np.lexsort((example, term))
-    term, example, value = term[order], example[order], value[order]
-    cell = term * blocks + example // BLOCK
-    starts = np.searchsorted(cell, np.arange(n)[:, None] * blocks + np.arange(blocks + 1))
-    largest = np.zeros(n * blocks)
-    np.maximum.at(largest, cell, value)
+    found = [empty.vector(np.array(r["terms"]), r["size"]) for r in rows]
+    term, value = (np.concatenate([f[i] for f in found]) if rows else np.zeros(0, np.int64) for i in (0, 1))
+    example = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
+    order = np.argsort(term, kind="stable")
+    starts = np.searchsorted(term[order], np.arange(len(empty.vocabulary) + 1))
     toxic = np.array([r["toxic"] for r in rows])
     weight = np.array([stands[r["toxic"]] for r in rows])
     ids = np.array([r["doc_id"] if r["doc_id"] is not None else -1 for r in rows], np.int64)
-    return Examples(empty.vocabulary, empty.idf, ids, toxic, weight, starts, example, value, largest.reshape(n, blocks), prior)
+    plain = np.array([f[2] for f in found])
+    return Examples(empty.vocabulary, empty.weights, ids, toxic, weight, plain, starts, example[order], value[order], prior)
 
 
 def score(docs: DataFrame, examples: Examples) -> DataFrame:
@@ -218,7 +208,7 @@ def score(docs: DataFrame, examples: Examples) -> DataFrame:
             owner, term = index.known(*terms(held))
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(1, len(held)))
-            found += [index.score(t) for t in np.split(term[order], cuts)]
+            found += [index.score(t, len(text)) for t, text in zip(np.split(term[order], cuts), held)]
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
             ["toxicity", "evidence"],

@@ -139,6 +139,19 @@ def test_held_out_accuracy(spark, data_root):
     scored = toxicity.score(docs.where("doc_id % 4 = 0"), toxicity.learn(docs, labels.where("doc_id % 4 <> 0"))).join(labels, "doc_id")
     flagged = scored.where("toxicity >= 0.7").agg(F.avg("toxic"), F.count("*")).first()
     assert flagged[0] > 0.95 and flagged[1] > 50
+    recall = scored.where("toxic = 1").groupBy("lang").agg(F.avg((F.col("toxicity") >= 0.7).cast("int")))
+    assert min(r[1] for r in recall.collect()) > 0.7
+
+
+def test_repeated_word_tells_toxic_texts(spark):
+    """Invented texts: toxic ones repeat a word that many clean ones hold once."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    texts = [rng.choices(words, k=60) + ["zmoruk"] * (6 if i % 3 == 0 else i % 3 == 1) for i in range(240)]
+    docs = documents(spark, [(i, " ".join(rng.sample(t, len(t))), "en", "s0") for i, t in enumerate(texts)])
+    labels = docs.where("doc_id < 180").selectExpr("doc_id", "int(doc_id % 3 = 0) as toxic")
+    found = toxicity.score(docs.where("doc_id >= 180"), toxicity.learn(docs, labels)).collect()
+    assert all((r.toxicity >= 0.7) == (r.doc_id % 3 == 0) for r in found)
 
 
 def test_word_model_knows_its_words(odd):
