@@ -2,7 +2,8 @@
 
 A file's own notice is found by the TF-IDF cosine of its passages with the
 notices of known licences.  A file without one inherits the licence of the
-nearest directory above it that has a licence file.
+nearest directory above it that has a licence file; if that file's licence
+is not recognised, the file's is unknown.
 """
 
 from __future__ import annotations
@@ -16,13 +17,32 @@ from pyspark.sql import functions as F
 
 from ..workspace import cut_lineage
 
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+)
+
+
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    return [
+        f"This work is licensed under the GNU {name} License, version {version}", f"GNU {name} License version {version}",
+        f"Licensed under the {short}v{version}", _GNU_HEADER.format(name, version), f"SPDX-License-Identifier: {short}-{float(version)}",
+    ]
+
+
 # Notices by which files declare a licence, by its SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "This program is free software: you can redistribute it under the terms of the GNU General Public License"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
+    "ISC": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "GPL-2.0": _gnu("General Public", "GPL", "2"),
+    "GPL-3.0": _gnu("General Public", "GPL", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3"),
+    "AGPL-3.0": _gnu("Affero General Public", "AGPL", "3"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License"],
@@ -30,7 +50,7 @@ NOTICES = {
 LICENCE_FILES = ("license", "licence", "copying", "unlicense")
 LEAST_COSINE = 0.75
 # Words of notices that say nothing by themselves and never start a passage.
-PLAIN_WORDS = {"a", "and", "any", "are", "by", "can", "for", "form", "free", "in", "is", "it", "of", "or", "person", "the", "this", "to", "under", "use", "with", "without", "work", "you"}
+PLAIN_WORDS = {"a", "and", "any", "are", "as", "at", "by", "can", "either", "for", "form", "free", "in", "is", "it", "of", "or", "person", "the", "this", "to", "under", "use", "with", "without", "work", "you", "your"}
 GAP = 3  # words between a passage's telling words, at most
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -62,7 +82,11 @@ class Matcher:
         self.weight = {w: -np.log(s + 1e-4) + 0.1 for w, s in shares.items()}
         self.other = max(self.weight.values(), default=1.0)
         self.telling = shares.keys() - PLAIN_WORDS
-        self.notices = [(name, self.vector(_words(t))) for name, texts in notices.items() for t in texts]
+        # A notice's version must be in the passage: another version is another licence.
+        self.notices = [
+            (name, self.vector(words), {w for w in words if re.search("[0-9]", w)})
+            for name, texts in notices.items() for words in map(_words, texts)
+        ]
 
     def vector(self, words: list[str]) -> dict[str, float]:
         found: dict[str, float] = {}
@@ -84,7 +108,9 @@ class Matcher:
             while first and first > hits[start] - GAP and words[first - 1] in self.weight:
                 first -= 1
             start, passage = at, self.vector(words[first:last])
-            for licence, notice in self.notices:
+            for licence, notice, versions in self.notices:
+                if not versions <= passage.keys():
+                    continue
                 cosine = sum(v * notice.get(w, 0.0) for w, v in passage.items())
                 if cosine > most:
                     name, most = licence, cosine
@@ -102,8 +128,9 @@ def scan(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame
     decides; null for a file with its own notice).
 
     ``licence`` is null where neither the text nor a directory above names
-    one.  Of several licence files in a directory the first by path decides,
-    then the first licence by name.  Null texts have no notice; rows without
+    one, or the nearest licence file is not recognised.  Of several licence
+    files in a directory the first recognised one by path decides, then the
+    first licence by name.  Null texts have no notice; rows without
     a path inherit nothing.
     """
     shares = word_shares(files, notices)
@@ -120,8 +147,8 @@ def scan(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame
     own = cut_lineage(files.withColumn("__m", match(F.col("text").cast("string"))).select(*others, "__m.own", "__m.cosine"))
     directory = _directory(F.col("path"))
     name = F.lower(F.regexp_extract("path", r"([^/.]*)[^/]*$", 1))
-    decided = own.where(F.col("own").isNotNull() & name.isin(*LICENCE_FILES)).groupBy(directory.alias("above")).agg(
-        F.min(F.struct("path", "own"))["own"].alias("given")
+    decided = own.where(name.isin(*LICENCE_FILES)).groupBy(directory.alias("above")).agg(
+        F.min(F.struct(F.col("own").isNull(), "path", "own"))["own"].alias("given")
     )
     # Every directory once, with all directories above it.
     parts = F.split("directory", "/")

@@ -170,6 +170,22 @@ def test_nearest_licence_file_decides(spark):
                      "z/y.txt": (None, None), "a/own.txt": ("MIT", None), None: (None, None)}
 
 
+def test_unrecognised_licence_file_stops_inheritance(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE", "All rights reserved."), ("a/x.txt", "text"), ("y.txt", "text")]
+    found = {r.path: r.licence for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"LICENSE": "MIT", "a/LICENSE": None, "a/x.txt": None, "y.txt": "MIT"}
+
+
+def test_licence_versions_differ():
+    matcher = licenses.Matcher({w: 0.0 for texts in licenses.NOTICES.values() for t in texts for w in licenses._words(t)}, licenses.NOTICES)
+    names = {"General": "GPL", "Lesser General": "LGPL", "Affero General": "AGPL"}
+    for name, version, licence in [("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+                                   ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0"), ("General", "7", None)]:
+        assert matcher.best(f"licensed under the GNU {name} Public License, version {version}")[0] == licence
+        assert licence is None or matcher.best(f"SPDX-License-Identifier: {names[name]}-{float(version)}")[0] == licence
+    assert all(matcher.best(t)[0] == name for name, texts in licenses.NOTICES.items() for t in texts)
+
+
 def test_empty_tables(spark, odd):
     none = odd.where("false")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
