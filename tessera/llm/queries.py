@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import hamming, language, mixing, ngrams, pii, simhash, toxicity, vectors
+from . import hamming, language, mixing, ngrams, pii, resampling, simhash, toxicity, vectors
 from .bpe import Codec
 from .sampling import in_fold
 
@@ -92,3 +92,8 @@ def text_probability(spark: SparkSession, base: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5, 1)
     found = ngrams.score(docs, ngrams.learn(docs.where(~held_out)))
     return found.withColumn("held_out", held_out)
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
