@@ -14,7 +14,11 @@ aggregates and one join, never a per-column sort of all versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PUT = "Put"
@@ -62,11 +66,11 @@ def get_column(cells: DataFrame, row_keys: DataFrame, family: str, qualifier: st
 def scan_rows(cells: DataFrame) -> DataFrame:
     """``row_key, cells``: every row with a map family -> (qualifier -> value)
     of its visible cells, in row-key order.  Maps are built per family
-    first, then per row.  Cells with a null qualifier are left out, since a
-    map has no null key."""
-    visible = visible_cells(cells).where(F.col("qualifier").isNotNull())
-    families = visible.groupBy("row_key", "family").agg(
-        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("__q")
+    first, then per row.  Cells with a null qualifier are left out of them,
+    since a map has no null key, but their rows and families stay."""
+    named = F.when(F.col("qualifier").isNotNull(), F.struct("qualifier", "value"))
+    families = visible_cells(cells).groupBy("row_key", "family").agg(
+        F.map_from_entries(F.collect_list(named)).alias("__q")
     )
     rows = families.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("family", "__q"))).alias("cells")
@@ -74,6 +78,36 @@ def scan_rows(cells: DataFrame) -> DataFrame:
     return rows.orderBy("row_key")
 
 
+def text_value(value: Column) -> Column:
+    """The bytes as UTF-8 text; null where they aren't valid."""
+    return F.try_validate_utf8(value.cast("string"))
+
+
+def counter_value(value: Column) -> Column:
+    """Eight bytes, the least significant one first, as a signed number; null
+    for any other length."""
+    digits = F.hex(value)
+    turned = F.concat(*[F.substring(digits, i, 2) for i in range(15, 0, -2)])
+    return F.when(F.length(value) == 8, F.conv(turned, 16, -10).cast("bigint"))
+
+
+def profiles(cells: DataFrame, columns: dict[str, dict[str, Callable[[Column], Column]]]) -> DataFrame:
+    """One flat row per row key: ``row_key``, a typed column for each qualifier
+    and ``updated_ms``, the newest version among its cells.
+
+    ``columns`` maps a family to its qualifiers and how their bytes are read.
+    Other cells aren't looked at, and rows without one of these are left out.
+    """
+    family, qualifier = F.col("family"), F.col("qualifier")
+    named = {(f, q): read for f, qualifiers in columns.items() for q, read in qualifiers.items()}
+    wanted = family.isin(*columns) & (qualifier.isin(*[q for _, q in named]) | (F.col("op") == DELETE_FAMILY))
+    here = {(f, q): (family == f) & (qualifier == q) for f, q in named}
+    shown = visible_cells(cells.where(wanted)).where(reduce(or_, here.values()))
+    return shown.groupBy("row_key").agg(
+        *[F.max(F.when(here[f, q], F.col("value"))).alias(q) for f, q in named], F.max("version").alias("updated_ms")
+    ).select("row_key", *[read(F.col(q)).alias(q) for (_, q), read in named.items()], "updated_ms")
+
+
 def delete_families(cells: DataFrame, deletions: DataFrame) -> DataFrame:
     """Puts left after removing whole families: ``deletions`` holds
     ``row_key, family, version`` and masks that row's family at or below the

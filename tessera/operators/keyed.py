@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .relational import next_in_order
+
 UPSERT = "UPSERT"
 DELETE = "DELETE"
 NULL_KEY = "null_pk"
@@ -85,6 +87,27 @@ def delete_where_named(base: DataFrame, changes: DataFrame, key: str) -> DataFra
     return base.join(dels, key, "left_anti")
 
 
+def history(base: DataFrame, changes: DataFrame, key: str, columns: list[str], chunk_size: int = 4096) -> DataFrame:
+    """``key``, ``columns``, ``from_seq`` and ``to_seq``: every value a key had
+    and the changes that set it and ended it.
+
+    ``from_seq`` is null for a value of the base table, ``to_seq`` for one that
+    still holds.  After all changes up to ``s`` the table is made of the rows
+    with ``from_seq`` null or at most ``s`` and ``to_seq`` null or above it.
+    Keys that change very often are ordered in chunks of ``chunk_size`` seqs.
+    """
+    steps = valid_changes(changes, key).select(key, "seq", "op", *columns).dropDuplicates(["seq"])
+    # The base's values come before every change.
+    first = base.select(key, F.lit(None).cast("bigint").alias("seq"), F.lit(UPSERT).alias("op"), *columns)
+    lowest = F.lit(-(1 << 63)).cast("bigint")
+    both = steps.unionByName(first).withColumn("__at", F.coalesce("seq", lowest))
+    chunk = F.floor(F.col("__at") / chunk_size)
+    return (
+        next_in_order(both, [key], chunk, ["__at"]).where(F.col("op") == UPSERT)
+        .select(key, *columns, F.col("seq").alias("from_seq"), F.col("next.__at").alias("to_seq"))
+    )
+
+
 def require_keys(df: DataFrame, key: str) -> DataFrame:
     """Fail the write if a key is null; keys are the table's identity."""
     return df.withColumn(

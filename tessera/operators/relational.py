@@ -125,6 +125,28 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return candidates.withColumn(rank, F.row_number().over(final).cast("int")).where(F.col(rank) <= k)
 
 
+def next_in_order(df: DataFrame, groups: Sequence[str], chunk: Column, order: Sequence[str]) -> DataFrame:
+    """Add ``next``: the ``order`` columns of the row that follows in its
+    group, null for the last one.
+
+    ``chunk`` is a number that never falls along the order.  Each chunk of a
+    group is ordered on its own; where it ends, the first row of the group's
+    next chunk follows.  So a window holds one chunk, or one row per chunk.
+    ``groups`` and ``order`` must not be null.
+    """
+    groups = list(groups)
+    row = F.struct(*order)
+    rows = df.withColumn("__chunk", chunk)
+    firsts = rows.groupBy(*groups, "__chunk").agg(F.min(row).alias("__first"))
+    after = F.lead("__first").over(Window.partitionBy(*groups).orderBy("__chunk"))
+    firsts = firsts.select(*groups, "__chunk", after.alias("__after"))
+    inside = F.lead(row).over(Window.partitionBy(*groups, "__chunk").orderBy(*order))
+    return (
+        rows.withColumn("next", inside).join(firsts, [*groups, "__chunk"])
+        .withColumn("next", F.coalesce("next", "__after")).drop("__chunk", "__after")
+    )
+
+
 def secondary_sort(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int) -> DataFrame:
     """Bring each key's rows into one partition, ordered by ``order`` within
     the key (the shuffle-then-sort a reducer sees)."""

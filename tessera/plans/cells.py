@@ -12,6 +12,10 @@ from ..workspace import fresh_dir
 
 GET_FAMILY = "info"
 GET_QUALIFIER = "city"
+PROFILE = {
+    "info": dict.fromkeys(("name", "email_hash", "tier", "city"), ops.text_value),
+    "stats": dict.fromkeys(("visits", "minutes", "last_seen"), ops.counter_value),
+}
 
 
 def _cells(spark: SparkSession, base: str) -> DataFrame:
@@ -44,3 +48,8 @@ def cells_delete_family(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_dir(spark, "cells-remaining")
     write_new_parquet(ops.delete_families(cells, deletions), path)
     return spark.read.parquet(path)
+
+
+def cells_to_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """The wide-column table as flat rows with typed columns."""
+    return ops.profiles(_cells(spark, base), PROFILE)

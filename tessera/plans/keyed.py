@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import keyed as ops
@@ -46,16 +48,17 @@ def apply_changes_to_table(spark: SparkSession, name: str, changes: DataFrame) -
     return spark.read.parquet(path)
 
 
-def keyed_apply_changes(spark: SparkSession, base: str, rejects: str | None = None) -> DataFrame:
+def keyed_apply_changes(spark: SparkSession, base: str, rejects: str | None = None, table: str | None = None) -> DataFrame:
     """The keyed table after the whole change batch, committed once.
 
-    The catalog table ``keyed_table`` of the folder starts from the input
-    table, whose files are never modified, and keeps what earlier runs and
-    other writers committed.  Changes that cannot be applied are written to
-    the new folder ``rejects`` (default: a fresh one) with the reason.
+    The catalog table ``table`` starts from the input table, whose files are
+    never modified, and keeps what earlier runs and other writers committed.
+    Without a name, a new table is made from the input as it is now.  Changes
+    that cannot be applied are written to the new folder ``rejects`` (default:
+    a fresh one) with the reason.
     """
     write_new_parquet(keyed_change_rejects(spark, base), rejects or fresh_dir(spark, "rejected-changes"))
-    name = table_in_folder(spark, base, TABLE)
+    name = table or f"{table_in_folder(spark, base, TABLE)}_{uuid.uuid4().hex}"
     create_keyed_table(spark, name, f"{base.rstrip('/')}/keyed_base.parquet", KEY, {KEY: "string", "col": "string"})
     return apply_changes_to_table(spark, name, _changes(spark, base))
 
@@ -75,3 +78,8 @@ def keyed_delete(spark: SparkSession, base: str) -> DataFrame:
 def keyed_change_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Change rows that cannot be applied, with the reason."""
     return ops.rejected_changes(_changes(spark, base), KEY)
+
+
+def keyed_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value that a key ever had, with the changes between which it held."""
+    return ops.history(_base(spark, base), _changes(spark, base), KEY, COLUMNS)

@@ -25,6 +25,7 @@ PAYMENTS = "payments"
 APP_LOGS = "app-logs"
 MERGE_GROUP = "stay-merger"
 ARCHIVE_GROUP = "archiver"
+LEDGER_GROUP = "ledger"
 COMMIT_SCHEMA = (
     "group_id string, topic string, partition int, committed bigint, metadata string, commit_ts timestamp, "
     "run string, batch_id bigint"

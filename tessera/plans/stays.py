@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..functions import localtime
 from ..functions.text import split_fields
 from ..operators import stays as ops
+from ..operators import visits
+from ..operators.stay_table import StayTable
 from ..sources.sinks import write_new_parquet
 from ..sources.tables import read_table
 from ..sources.text import read_numbered_lines
@@ -138,3 +140,25 @@ def merge_stay_files(spark: SparkSession, folder: str, out: str, measure: str =
     lines = read_numbered_lines(spark, folder)
     merged = ops.merge_stays(_set_aside(spark, lines, rejects), measure)
     return publish_text(spark, merged, lambda df: ops.merged_stay_lines(df, measure), "merged-stays", out)
+
+
+def load_stay_table(spark: SparkSession, base: str, table: str | None = None, rejects: str | None = None) -> DataFrame:
+    """The lasting stay table after loading every stay file it doesn't hold yet.
+
+    Each stay is there once, with the number of its ``copies`` and the first
+    file that delivered it.  Runs with the same folder ``table`` add to one
+    table; without one, a new table is made.  Rejected lines go to the new
+    folder ``rejects``."""
+    held = StayTable(spark, table or fresh_dir(spark, "stay-table"))
+    held.load(_lines(spark, base), rejects or fresh_dir(spark, "rejected-stay-lines"))
+    return held.read()
+
+
+def location_peak_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """Per location and local day: the most users present at once, and when."""
+    return visits.peak_occupancy(visits.visits(_stays(spark, base)))
+
+
+def location_moves(spark: SparkSession, base: str) -> DataFrame:
+    """How often and how fast users move from one location to another."""
+    return visits.moves(visits.visits(_stays(spark, base)))

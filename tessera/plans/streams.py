@@ -24,10 +24,11 @@ from ..sources.streams import (
 )
 from ..streaming import alerts, words
 from ..streaming.logs import STORED_SCHEMA, GroupConsumer
+from ..streaming.payments import PaymentTotals
 from ..streaming.runner import BATCH, read_batches, run_stream
 from ..streaming.stays import LogStayMerger, StayMerger, merged_stays
 from ..workspace import cut_lineage, fresh_dir
-from .logs import CHECKINS, MERGE_GROUP, commit_history
+from .logs import CHECKINS, LEDGER_GROUP, MERGE_GROUP, PAYMENTS, commit_history
 
 def fraud_alert_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fraud alerts from the transaction stream, each written once with
@@ -89,3 +90,12 @@ def log_consume_group(spark: SparkSession, base: str, root: str | None = None, h
     run_stream(stream_table(spark, base, "log_messages", MESSAGE_SCHEMA), consumer.process,
                f"{root}/checkpoint")
     return read_batches(spark, f"{root}/messages", STORED_SCHEMA).drop(BATCH)
+
+
+def stream_payment_totals(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Payments, their total and latest time per account, kept current from the
+    payments topic; a payment that was sent again counts once."""
+    root = root or fresh_dir(spark, "payment-totals")
+    ledger = PaymentTotals(spark, root, LEDGER_GROUP, PAYMENTS)
+    run_stream(stream_table(spark, base, "log_messages", MESSAGE_SCHEMA), ledger.process, f"{root}/checkpoint")
+    return ledger.totals()

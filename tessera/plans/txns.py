@@ -11,6 +11,7 @@ from ..sources.tables import read_table
 
 # Width of the time chunks used to order one account's amounts in parallel.
 CONCAT_CHUNK_MS = 86_400_000
+ALERT_LIMITS_MS = (10_000, 30_000, 60_000, 120_000, 300_000)
 
 
 def _txns(spark: SparkSession, base: str) -> DataFrame:
@@ -64,3 +65,9 @@ def concat_amounts_by_account(spark: SparkSession, base: str) -> DataFrame:
 def txn_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
     """Per event day: deliveries banded by how late they arrived."""
     return ops.arrival_delays(_txns(spark, base))
+
+
+def alert_precision_by_ttl(spark: SparkSession, base: str) -> DataFrame:
+    """Fraud alerts, and those later confirmed as fraud, under several time
+    limits, to choose the limit of the alert stream."""
+    return fraud.precision_by_ttl(_deduped(spark, base), read_table(spark, base, "fraud_reports"), ALERT_LIMITS_MS)

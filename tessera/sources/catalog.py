@@ -18,8 +18,11 @@ def table_in_folder(spark: SparkSession, base: str, name: str) -> str:
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
     """Make catalog table ``name`` over the Parquet data under ``path``.  An
-    existing table of that name stays as it is."""
-    if not spark.catalog.tableExists(name):
+    existing table of that name stays as it is, but files added to it since
+    it was last read are seen."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
         spark.catalog.createTable(name, path=path, source="parquet")
 
 

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 _BLANK = r"^[ \t\n\x0B\f\r]*\z"
+# JSON's own grammar; names may repeat in it.
+_STRICT = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -34,11 +38,12 @@ def parse_json_lines(lines: DataFrame, fields: list[str], line: str = "line") ->
     )
     blank = F.regexp_like(F.col(line), F.lit(_BLANK))
     out = lines.withColumn("__j", parsed).withColumn("blank", blank)
-    # One value fits both into an array and after a key; anything that the
-    # reader tolerates beyond that (text after the object, quotes of another
-    # kind, a second object) fits into at most one of them.
-    whole = [F.try_parse_json(F.concat(F.lit(a), F.col(line), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
-    broken = F.col(f"__j.{CORRUPT}").isNotNull() | ~whole[0] | ~whole[1]
+    # One object fits both into an array and after a name; text beyond it fits
+    # into at most one of them, or makes a second element.
+    inside = F.from_json(F.concat(F.lit('{"r":['), line, F.lit("]}")), f"r array<struct<`{CORRUPT}`: string>>, {CORRUPT} string", _STRICT)
+    after = F.from_json(F.concat(F.lit('{"r":{"s":'), line, F.lit("}}")), f"r struct<s: struct<`{CORRUPT}`: string>>, {CORRUPT} string", _STRICT)
+    whole = inside[CORRUPT].isNull() & after[CORRUPT].isNull() & (F.size(inside["r"]) == 1)
+    broken = ~F.coalesce(whole, F.lit(False))
     out = out.withColumn("corrupt", ~F.col("blank") & broken)
     for f in fields:
         out = out.withColumn(f, F.col(f"__j.`{f}`"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "stay_lines stations readings txns socket_lines log_messages offset_commits cells "
-    "keyed_base keyed_changes person_json kv_pairs customer supplier nation"
+    "keyed_base keyed_changes person_json kv_pairs fraud_reports customer supplier nation"
 ).split()
 
 
