@@ -195,14 +195,16 @@ def sequence_stays(stays: DataFrame) -> DataFrame:
     ).select("user", "location", "start_s", "minutes", "seq")
 
 
-def range_partition_stays(stays: DataFrame, partitions: int) -> DataFrame:
-    """Split stays into ``partitions`` ranges of (user, location, start_s)
-    and sort within each, so every partition holds a contiguous key range in
-    start order.  Ranges are sampled from the data, so a hot key spills over
-    several partitions rather than overloading one."""
-    return stays.repartitionByRange(partitions, "user", "location", "start_s").sortWithinPartitions(
-        "user", "location", "start_s"
-    )
+def range_partition_stays(stays: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Split stays into ranges of (user, location, start_s) and sort within
+    each, so every partition holds a contiguous key range in start order.
+
+    Ranges are sampled from the data, so a hot key spills over several
+    partitions rather than overloading one.  Their number follows the data
+    unless ``partitions`` fixes it."""
+    order = ["user", "location", "start_s"]
+    split = stays.repartitionByRange(*order) if partitions is None else stays.repartitionByRange(partitions, *order)
+    return split.sortWithinPartitions(*order)
 
 
 def stay_gaps(stays: DataFrame, chunk_size: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:

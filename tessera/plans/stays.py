@@ -16,8 +16,6 @@ from ..sources.text import read_numbered_lines
 from ..workspace import fresh_dir
 from .publish import publish_text
 
-DEFAULT_RANGE_PARTITIONS = 16
-
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stay_lines")
@@ -128,7 +126,7 @@ def sequence_stays_per_key(spark: SparkSession, base: str) -> DataFrame:
 def range_partition_stays(spark: SparkSession, base: str) -> DataFrame:
     """Stays split into sampled key ranges and sorted within each range."""
     stays = _stays(spark, base).select("user", "location", "start_s", "minutes")
-    return ops.range_partition_stays(stays, DEFAULT_RANGE_PARTITIONS)
+    return ops.range_partition_stays(stays)
 
 
 def merge_stay_files(spark: SparkSession, folder: str, out: str, measure: str = "sum",

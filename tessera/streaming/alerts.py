@@ -7,65 +7,57 @@ corrects what it changes, however late its rows are.
 
 1. The stream is de-duplicated by a streaming aggregation, so the state
    store knows the delivery that counts for every transaction.
-2. Each micro-batch records the transactions it changed by event day.
+2. Each micro-batch puts the transactions it changed into a table in parts
+   by event hour.
 3. Only time slots near a change are computed again, by the same rule as in
-   the batch job.  Alerts found there and not yet standing are written;
-   standing alerts that no longer hold are marked as withdrawn.
+   the batch job.  Alerts found there and not yet standing are added;
+   standing alerts that no longer hold are removed.
 
-All tables are change logs keyed by batch id: a batch only reads what
-earlier batches wrote and replaces its own rows when it is replayed.  So a
-stop and restart neither loses nor repeats an alert.
+Transactions and alerts are committed together, and only the hours near a
+change are read and written.  So the work of a batch doesn't grow with the
+history, and a stop and restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import fraud, patterns
 from ..operators.txns import first_delivery
-from .runner import BATCH, read_batches, run_stream, write_batch
+from ..sources.parted import Parted, PartedTables
+from ..workspace import cut_lineage
+from .runner import run_stream
 
-DAY_MS = 86_400_000
-EVENT_SCHEMA = "txn_id bigint, ts_ms bigint, account_id bigint, amount int, holds boolean, day int, batch_id bigint"
+HOUR_MS = 3_600_000
+EVENT_SCHEMA = "txn_id bigint, ts_ms bigint, account_id bigint, amount int"
 FRAUD_SCHEMA = "account_id bigint, txn_id bigint, ts_ms bigint, amount int, detail string"
 PATTERN_SCHEMA = (
     "start_txn bigint, middle_txn bigint, end_txn bigint, account_id bigint, start_ts_ms bigint, end_ts_ms bigint"
 )
 
 
-def _day(ts_ms: str) -> Column:
-    return F.floor(F.col(ts_ms) / F.lit(DAY_MS)).cast("int")
-
-
-def _standing(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a change log that hold after its newest change per key."""
-    rest = [c for c in log.columns if c not in (*keys, BATCH, "day")]
-    newest = F.max_by(F.struct(*rest), F.struct(BATCH, "holds"))
-    return log.groupBy(*keys).agg(newest.alias("__n")).select(*keys, "__n.*").where("holds").drop("holds")
-
-
 class AlertStream:
     """Keeps an alert table equal to ``rule`` over all transactions so far.
 
     ``rule`` maps de-duplicated transactions to alerts with the columns of
-    ``schema``.  An alert is identified by ``keys``: a transaction id and its
-    event time.  It may depend only on transactions less than ``reach_ms``
-    away from that time.
+    ``schema``.  ``time`` names an alert's event time; the alert may depend
+    only on transactions less than ``reach_ms`` away from it.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: Callable[[DataFrame], DataFrame],
-                 schema: str, keys: tuple[str, str], reach_ms: int):
+                 schema: str, time: str, reach_ms: int):
         self.spark = spark
-        self.events_path = f"{root}/events"
-        self.alerts_path = f"{root}/alerts"
         self.rule = rule
-        self.schema = f"{schema}, emitted_at timestamp, holds boolean, day int, batch_id bigint"
         self.columns = [field.split()[0] for field in schema.split(", ")]
-        self.keys = keys
+        self.time = time
         self.reach_ms = reach_ms
+        self.tables = PartedTables(spark, f"{root}/tables", {
+            "events": Parted(EVENT_SCHEMA, F.floor(F.col("ts_ms") / HOUR_MS)),
+            "alerts": Parted(f"{schema}, emitted_at timestamp", F.floor(F.col(time) / HOUR_MS)),
+        })
 
     def run(self, txns: DataFrame, checkpoint: str, **kw):
         """Process the stream ``txns``; ``kw`` as in ``run_stream``."""
@@ -76,56 +68,53 @@ class AlertStream:
 
     def process(self, latest: DataFrame, batch_id: int) -> None:
         """foreachBatch body over the transactions that got a delivery."""
-        placed = latest.select("txn_id", F.explode("times").alias("ts_ms"), "first").select(
-            "txn_id", "ts_ms", "first.account_id", "first.amount",
-            (F.col("ts_ms") == F.col("first.ts_ms")).alias("holds"), _day("ts_ms").alias("day"),
-        )
-        write_batch(placed, self.events_path, batch_id, partition_by=("day",))
-        events = read_batches(self.spark, self.events_path, EVENT_SCHEMA, before=batch_id + 1)
-        changed = events.where(F.col(BATCH) == batch_id).select(self._slot("ts_ms").alias("slot")).distinct()
+        if self.tables.has(batch_id):
+            return
+        placed = cut_lineage(latest.select("txn_id", F.explode("times").alias("ts_ms"), "first").select(
+            "txn_id", "ts_ms", "first.account_id", "first.amount", (F.col("ts_ms") == F.col("first.ts_ms")).alias("holds")
+        ), self.spark)
+        changed = placed.select(self._slot("ts_ms").alias("slot")).distinct()
 
         def near(rows: DataFrame, time: str, steps: int) -> DataFrame:
             """Rows at most ``steps`` slots from a change."""
             slots = changed.select(F.explode(F.sequence(F.col("slot") - steps, F.col("slot") + steps)).alias("__slot")).distinct()
             return rows.withColumn("__slot", self._slot(time)).join(slots, "__slot", "left_semi").drop("__slot")
 
-        # One number for each event day near a change; other days' files are not read.
-        first, last = (F.floor((F.col("slot") + n) * self.reach_ms / F.lit(DAY_MS)).cast("int") for n in (-2, 3))
-        days = [r[0] for r in changed.select(F.explode(F.sequence(first, last))).distinct().collect()]
-        if not days:
-            return
-        in_days = F.col("day").isin(days)
-        time = self.keys[1]
-        txns = _standing(near(events.where(in_days), "ts_ms", 2), ["txn_id", "ts_ms"])
-        found = near(self.rule(txns).select(*self.columns), time, 1)
-        written = read_batches(self.spark, self.alerts_path, self.schema, before=batch_id).where(in_days)
-        known = _standing(near(written, time, 1), self.keys).select(*self.columns)
-        sides = found.withColumn("__new", F.lit(True)).unionByName(known.withColumn("__new", F.lit(False)))
-        changes = sides.groupBy(*self.columns).agg(
-            F.bool_and("__new").alias("holds"), F.bool_or("__new").alias("__found")
-        ).where(F.col("holds") == F.col("__found")).drop("__found")
-        write_batch(
-            changes.withColumns({"emitted_at": F.current_timestamp(), "day": _day(time)}),
-            self.alerts_path, batch_id, partition_by=("day",),
+        # One number for each hour near a change; other hours' files are not read.
+        first, last = (F.floor((F.col("slot") + n) * self.reach_ms / F.lit(HOUR_MS)).cast("int") for n in (-2, 3))
+        hours = {r[0] for r in changed.select(F.explode(F.sequence(first, last))).distinct().collect()}
+        events, alerts = (
+            self.tables.rows_of(name, [p for p in self.tables.parts(name, batch_id - 1) if p.part in hours])
+            for name in ("events", "alerts")
         )
+        kept = events.join(placed, ["txn_id", "ts_ms"], "left_anti")
+        events = cut_lineage(kept.unionByName(placed.where("holds").drop("holds")), self.spark)
+        found = near(self.rule(near(events, "ts_ms", 2)).select(*self.columns), self.time, 1)
+        # Alerts that stood before keep the time at which they were written.
+        known = alerts.withColumn("__slot", self._slot(self.time)).join(
+            changed.select(F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("__slot")).distinct(), "__slot", "left_anti"
+        ).drop("__slot")
+        both = found.withColumns({"__now": F.lit(True), "emitted_at": F.current_timestamp()}).unionByName(
+            near(alerts, self.time, 1).withColumn("__now", F.lit(False)))
+        standing = both.groupBy(*self.columns).agg(F.bool_or("__now").alias("__now"), F.min("emitted_at").alias("emitted_at"))
+        alerts = known.unionByName(standing.where("__now").drop("__now"))
+        self.tables.commit(batch_id, {"events": events, "alerts": alerts}, {"events": hours, "alerts": hours})
 
     def _slot(self, time: str) -> Column:
         return F.floor(F.col(time) / F.lit(self.reach_ms))
 
     def alerts(self) -> DataFrame:
         """The alerts that stand, with ``emitted_at``, when each was written."""
-        return _standing(read_batches(self.spark, self.alerts_path, self.schema), self.keys).select(
-            *self.columns, "emitted_at"
-        )
+        return self.tables.read("alerts")
 
 
 def fraud_stream(spark: SparkSession, root: str, ttl_ms: int = fraud.TTL_MS) -> AlertStream:
     """Small-then-large alerts, kept under ``root``."""
     return AlertStream(spark, root, lambda txns: fraud.fraud_alerts(txns, ttl_ms=ttl_ms),
-                       FRAUD_SCHEMA, ("txn_id", "ts_ms"), ttl_ms)
+                       FRAUD_SCHEMA, "ts_ms", ttl_ms)
 
 
 def pattern_stream(spark: SparkSession, root: str, within_ms: int = patterns.WITHIN_MS) -> AlertStream:
     """Three-step pattern matches, kept under ``root``."""
     return AlertStream(spark, root, lambda txns: patterns.pattern_matches(txns, within_ms=within_ms),
-                       PATTERN_SCHEMA, ("start_txn", "start_ts_ms"), within_ms)
+                       PATTERN_SCHEMA, "start_ts_ms", within_ms)

@@ -37,7 +37,7 @@ def test_late_stays_bridge_islands_across_restarts(spark):
         # Arrives late and bridges 08:00-09:00 with 10:00-10:30.
         [("c", 1, f"u,l,{day} 09:00:00,60"), ("c", 2, f"u,l,{day} 08:00:00,60")],
     ]
-    merger = StayMerger(spark, f"{root}/islands", f"{root}/rejects", buckets=4)
+    merger = StayMerger(spark, f"{root}/islands", f"{root}/rejects")
     all_rows = []
     for i, rows in enumerate(batches):
         _drop(spark, src, f"stay_lines-{i}", rows, STAY_LINE_SCHEMA)
@@ -53,6 +53,24 @@ def test_late_stays_bridge_islands_across_restarts(spark):
     assert spark.read.parquet(f"{root}/rejects").count() == 1
 
 
+def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
+    merger = StayMerger(spark, f"{tmp_path}/islands", f"{tmp_path}/rejects")
+    lines = [[f"u,l,2025-03-{d:02} 08:00:00,60" for d in range(1, 10)] + ["v,l,2025-03-01 08:00:00,5760"],
+             ["u,l,2025-03-07 09:00:00,5"], ["w,l,2025-03-04 08:00:00,5"], ["broken"]]
+    rows = [(f"f{i}", n, line) for i, batch in enumerate(lines) for n, line in enumerate(batch)]
+    folders = []
+    for i in range(len(lines)):
+        merger.process(spark.createDataFrame([r for r in rows if r[0] == f"f{i}"], STAY_LINE_SCHEMA), i)
+        folders.append({p.part: p.folder for p in merger.tables.parts("islands")})
+    changed = [{day for day in b if a.get(day) != b[day]} for a, b in zip(folders, folders[1:])]
+    first = min(folders[0])
+    # The visit that lasts from the first day to the fifth is a neighbour of the fourth.
+    assert [{day - first + 1 for day in days} for days in changed] == [{7}, {1, 4}, set()]
+    want = stay_ops.merge_stays(stay_ops.parse_stay_lines(spark.createDataFrame(rows, STAY_LINE_SCHEMA)), "sum")
+    columns = ["user", "location", "start_text", "minutes"]
+    assert _rows(merged_stays(spark, f"{tmp_path}/islands"), columns) == _rows(want, columns)
+
+
 def test_word_counts_per_second_survive_batching(spark):
     root = tempfile.mkdtemp(prefix="words-")
     src = f"{root}/src"
@@ -129,8 +147,9 @@ def test_late_transactions_add_and_withdraw_alerts_once(spark):
         emitted.append(now)
     assert seen == [[2], [2, 3], [3, 5], [3, 5]]
     assert emitted[1][2] == emitted[0][2] and emitted[3] == emitted[2]
-    log = spark.read.parquet(f"{root}/fraud/alerts")
-    assert sorted((r.txn_id, r.holds) for r in log.collect()) == [(2, False), (2, True), (3, True), (5, True)]
+    # A batch writes the hours near its changes and no others.
+    folders = [{p.part: p.folder for p in found.tables.parts("events", i)} for i in range(4)]
+    assert {h for h in folders[0] if folders[1][h] == folders[0][h]} == {240} and set(folders[3]) == {120, 240}
 
 
 MSG_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
