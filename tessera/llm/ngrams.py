@@ -6,9 +6,10 @@ times the least count kept is put in ``q + 1`` times, each time with the next
 level's number.  Reading a count means asking for level after level until
 one is missing.  A task holds the whole filter.
 
-Its size has a bound that does not depend on the corpus: the least count
-kept is a fixed share of all training tokens, and only so many different
-entries can reach it.  Rarer words and pairs are scored by the smoothing.
+All words and pairs that were seen at least twice are kept, whatever the
+size of the corpus, so the filter grows with it.  Its segments are filled by
+separate tasks.  If it would outgrow what a task may hold, only words stay
+in it, and the pairs of each text are looked up by a join instead.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from ..workspace import cut_lineage
 
 MOST_COMMON = 1 << 18  # words whose exact counts every task knows, at most
-MOST_ENTRIES = 1 << 21  # words, and again pairs, in the filter, at most
+LEAST = 2  # times that a word or pair in the filter was seen
+MOST_FILTER_BYTES = 1 << 28  # of a filter that also holds the pairs
 BITS_PER_LEVEL = 12
 SEGMENT_BITS = 19  # an entry's bits all lie in one segment of 64 KB
 PAIR_SHARE = 0.7  # weight of the pair's share beside the word's
 END = 1  # the token after a text's last word
 _BYTES_AT_ONCE = 1 << 21
+_COUNTED_AT_ONCE = 1 << 23  # the more, the fewer counts of the same word are shuffled
 _BASE = 0x5851F42D4C957F2D
 _MIX = np.int64(0x2545F4914F6CDD1D)
 _BLANK = np.zeros(256, bool)
@@ -68,13 +71,13 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(at, prepend=0) + 1, np.insert(words, at, END)
 
 
-def _chunks(texts: pa.Array):
+def _chunks(texts: pa.Array, most: int = _BYTES_AT_ONCE):
     """Lists of texts (null: empty) of bounded length, as UTF-8."""
     held, size = [], 0
     for value in texts:
         held.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
         size += len(held[-1])
-        if size >= _BYTES_AT_ONCE:
+        if size >= most:
             yield held
             held, size = [], 0
     if held:
@@ -100,7 +103,7 @@ def _counted(texts: DataFrame, keys) -> DataFrame:
     occurs in all texts; each chunk is counted before anything is shuffled."""
     def count(batches):
         for batch in batches:
-            for held in _chunks(batch.column(0)):
+            for held in _chunks(batch.column(0), _COUNTED_AT_ONCE):
                 key, n = np.unique(keys(token_hashes(held)[1]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
@@ -113,7 +116,6 @@ class Filter:
 
     segments: int
     bits: np.ndarray  # bytes, segment after segment
-    least: int  # the count of level 1
 
     @staticmethod
     def places(keys: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
@@ -137,16 +139,19 @@ class Filter:
             left = left[has]
             levels[left] = level
             level += 1
-        return np.where(levels > 0, self.least * 2.0 ** (levels - 0.5), 0.0)
+        return np.where(levels > 0, LEAST * 2.0 ** (levels - 0.5), 0.0)
 
 
-def _filter(entries: DataFrame, least: int) -> Filter:
-    """Put ``entries`` (``key``, ``n``), all seen ``least`` times or more, into
-    a filter; every task fills whole segments."""
-    levels = F.floor(F.log2(F.col("n") / least)).cast("int") + 1
-    entries = cut_lineage(entries.select("key", levels.alias("levels")))
-    total = entries.agg(F.sum("levels")).first()[0] or 0
-    segments = 1 + total * BITS_PER_LEVEL >> SEGMENT_BITS or 1
+def _levels(counts: DataFrame, pair: bool) -> DataFrame:
+    """The entries of the filter: words or pairs with the logarithm of their counts."""
+    levels = F.floor(F.log2(F.col("n") / LEAST)).cast("int") + 1
+    return counts.where(F.col("n") >= LEAST).select("key", levels.alias("levels"), F.lit(pair).alias("pair"))
+
+
+def _filter(entries: DataFrame, levels: int) -> Filter:
+    """Put ``entries`` (``key``, ``levels``; ``levels`` in all) into a filter;
+    every task fills whole segments."""
+    segments = 1 + (levels * BITS_PER_LEVEL >> SEGMENT_BITS)
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(1 << SEGMENT_BITS, bool)
@@ -161,7 +166,7 @@ def _filter(entries: DataFrame, least: int) -> Filter:
     bits = np.zeros((segments, 1 << SEGMENT_BITS - 3), np.uint8)
     for row in filled.toLocalIterator():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return Filter(segments, bits.ravel(), least)
+    return Filter(segments, bits.ravel())
 
 
 @dataclass
@@ -175,27 +180,28 @@ class Model:
     common: np.ndarray
     common_counts: np.ndarray
     filter: Filter
+    pairs: DataFrame | None  # entries of the pairs that the filter has no room for
     rare: float  # mean count of the words that the filter lacks
 
 
-def learn(docs: DataFrame) -> Model:
-    """Count all words and word pairs of ``docs`` (``text``)."""
+def learn(docs: DataFrame, most_bytes: int = MOST_FILTER_BYTES) -> Model:
+    """Count all words and word pairs of ``docs`` (``text``).  A filter of more
+    than ``most_bytes`` leaves the pairs to a join."""
     counts = cut_lineage(_counted(docs, lambda tokens: tokens))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens, distinct, kept, kinds = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+        F.coalesce(F.sum(F.when(F.col("n") >= LEAST, F.col("n"))), F.lit(0)), F.count_if(F.col("n") >= LEAST),
+    ).first()
     # At most so many words can each make up such a share of the tokens.
     common = counts.where(F.col("n") >= tokens / MOST_COMMON).orderBy("key").toPandas()
-    known, known_counts = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    least = max(2, -(-tokens // MOST_ENTRIES))
-
-    def common_pairs(stream: np.ndarray) -> np.ndarray:
-        is_common = _lookup(known, known_counts, stream) > 0
-        return _pairs(stream)[is_common & np.append(True, is_common[:-1])]
-
-    frequent = counts.where(F.col("n") >= least)
-    pairs = _counted(docs, common_pairs).where(F.col("n") >= least)
-    kept, kinds = frequent.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    rare = (tokens - kept + 0.5) / (distinct - kinds + 1)
-    return Model(counts, tokens, distinct, known, known_counts, _filter(frequent.union(pairs), least), rare)
+    entries = cut_lineage(_levels(counts, False).union(_levels(_counted(docs, _pairs), True)))
+    levels = dict(entries.groupBy("pair").agg(F.sum("levels")).collect())
+    fits = sum(levels.values()) * BITS_PER_LEVEL <= 8 * most_bytes
+    held = _filter(entries if fits else entries.where("not pair"), sum(levels.values()) if fits else levels.get(False, 0))
+    return Model(
+        counts, tokens, distinct, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64), held,
+        None if fits else entries.where("pair").select("key", "levels"), (tokens - kept + 0.5) / (distinct - kinds + 1),
+    )
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -207,8 +213,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     mixes the pair's share after the word before with the word's own share.
 
     Common words' exact counts are at hand in every task.  The others are
-    looked up by a join, in which no key is frequent.
+    looked up by a join, in which no key is frequent.  So are the pairs if the
+    filter has no room for them; Spark splits frequent ones.
     """
+    apart = model.pairs is not None
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.common, model.common_counts, model.filter, max(1, model.tokens), model.rare)
     )
@@ -224,9 +232,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 each, which = np.unique(stream, return_inverse=True)
                 single = held_filter.counts(each)[which]
                 before = np.append(held_filter.counts(np.array([END])), single[:-1])
-                share = np.minimum(held_filter.counts(_pairs(stream)) / np.maximum(before, 1), 1)
+                pairs, after = _pairs(stream), before > 0
+                share = np.minimum(held_filter.counts(pairs) / np.maximum(before, 1), 1) if not apart else 0.0
                 own = np.where(single > 0, single, rare) / tokens
-                p = np.where(before > 0, PAIR_SHARE * share + (1 - PAIR_SHARE) * own, own)
+                p = np.where(after, PAIR_SHARE * share + (1 - PAIR_SHARE) * own, own)
+                if apart:  # these are added by the join
+                    p = np.where(after, 1.0, p)
                 count = _lookup(common, counts, each)[which]
                 near = count > 0
                 sums = [np.add.reduceat(x, ends - sizes) for x in (
@@ -234,16 +245,20 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 )]
                 cuts = np.concatenate([[0], np.cumsum(~near)])[np.append(0, ends)]
                 lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(stream[~near]))
-                parts.append([pa.array(sizes), *map(pa.array, sums), lists])
+                asked = after & apart
+                cuts = np.concatenate([[0], np.cumsum(asked)])[np.append(0, ends)]
+                each = pa.StructArray.from_arrays([pa.array(x[asked]) for x in (pairs, own, before)], ["key", "own", "before"])
+                parts.append([pa.array(sizes), *map(pa.array, sums), lists, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), each)])
             if parts:
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:2], *(pa.concat_arrays(c) for c in zip(*parts))],
-                    ["row", "doc_id", "n_tokens", "score", "near_score", "near", "others"],
+                    ["row", "doc_id", "n_tokens", "score", "near_score", "near", "others", "pairs"],
                 )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     found = cut_lineage(rows.mapInArrow(
-        scored, "row bigint, doc_id bigint, n_tokens bigint, score double, near_score double, near bigint, others array<bigint>"
+        scored, "row bigint, doc_id bigint, n_tokens bigint, score double, near_score double, near bigint, others array<bigint>, "
+        "pairs array<struct<key: bigint, own: double, before: double>>"
     ))
     n = F.coalesce("n", F.lit(0))
     others = (
@@ -251,8 +266,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         .join(model.counts, "key", "left").groupBy("of")
         .agg(F.sum(F.log10((n + 0.5) / total)).alias("far_score"), F.sum((n > 0).cast("bigint")).alias("far"))
     )
-    return found.drop("others").join(others, F.col("row") == F.col("of"), "left").select(
+    score = F.col("score")
+    if apart:
+        stored = F.coalesce(LEAST * F.pow(F.lit(2.0), F.col("levels") - 0.5), F.lit(0.0))
+        share = F.least(stored / F.greatest("before", F.lit(1.0)), F.lit(1.0))
+        p = F.least(PAIR_SHARE * share + (1 - PAIR_SHARE) * F.col("own"), F.lit(1.0))
+        paired = (
+            found.select(F.col("row").alias("in"), F.inline("pairs")).join(model.pairs, "key", "left")
+            .groupBy("in").agg(F.sum(F.log10(p)).alias("pair_score"))
+        )
+        found = found.join(paired, F.col("row") == F.col("in"), "left")
+        score = score + F.coalesce("pair_score", F.lit(0.0))
+    return found.drop("others", "pairs").join(others, F.col("row") == F.col("of"), "left").select(
         "doc_id", "n_tokens", (F.col("near") + F.coalesce("far", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("near_score") + F.coalesce("far_score", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("near_score") + F.coalesce("far_score", F.lit(0.0))).alias("base_score"), score.alias("score"),
     )

@@ -91,7 +91,7 @@ def text_probability(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 5, 1)
     found = ngrams.score(docs, ngrams.learn(docs.where(~held_out)))
-    return found.withColumn("held_out", held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
 
 
 def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
