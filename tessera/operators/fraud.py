@@ -26,7 +26,7 @@ LARGE = 5
 TTL_MS = 60_000
 
 
-def _with_home_and_next_bucket(df: DataFrame, ts: str, width: int, step: int) -> DataFrame:
+def in_time_buckets(df: DataFrame, ts: str, width: int, step: int) -> DataFrame:
     """Each row in its own bucket (``__home`` true) and a copy in the bucket
     ``step`` away (``__home`` false)."""
     bucket = F.floor(F.col(ts) / F.lit(width))
@@ -42,7 +42,7 @@ def armed_gaps(txns: DataFrame, small: int, large: int, ttl_ms: int, key: str) -
     with ``gap_ms``, the time between them."""
     amount = F.col("amount")
     relevant = txns.where((amount < small) | (amount > large)).select(key, "txn_id", "ts_ms", "amount")
-    spread = _with_home_and_next_bucket(relevant, "ts_ms", ttl_ms, 1)
+    spread = in_time_buckets(relevant, "ts_ms", ttl_ms, 1)
     w = Window.partitionBy(key, "__bucket").orderBy("ts_ms", "txn_id")
     prev = F.lag(F.struct("ts_ms", "amount")).over(w)
     gap = F.col("ts_ms") - F.col("__prev.ts_ms")

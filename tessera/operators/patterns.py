@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .fraud import _with_home_and_next_bucket
+from .fraud import in_time_buckets
 
 WITHIN_MS = 10_000
 MIDDLE_BELOW = 10
@@ -44,7 +44,7 @@ def pattern_matches(
     """
     keys = list(keys)
     rows = txns.select(*dict.fromkeys([*keys, "account_id"]), "txn_id", "ts_ms", "amount")
-    spread = _with_home_and_next_bucket(rows, "ts_ms", within_ms, -1)
+    spread = in_time_buckets(rows, "ts_ms", within_ms, -1)
     newest_first = Window.partitionBy(*keys, "__bucket").orderBy(F.desc("ts_ms"), F.desc("txn_id"))
     nxt = F.lag(F.struct("txn_id", "amount")).over(newest_first)
     end = F.last(

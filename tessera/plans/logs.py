@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import split_fields
 from ..operators import logs as ops
+from ..operators import services
 from ..operators import stays as stay_ops
 from ..sources.streams import MESSAGE_SCHEMA
 from ..sources.tables import read_table
@@ -124,3 +125,8 @@ def merge_stays_from_log(spark: SparkSession, base: str, store: str | None = Non
     values = _log(spark, base, store).where((F.col("topic") == CHECKINS) & F.col("value").isNotNull())
     stays = stay_ops.parse_stay_lines(values.select(F.col("value").alias("line")), keep=())
     return stay_ops.merge_stays(stays, "sum")
+
+
+def service_health_hourly(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Requests, errors and response times per hour, from the service log lines."""
+    return services.hourly_health(_log(spark, base, store).where(F.col("topic") == APP_LOGS))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import fraud, patterns
+from ..operators import fraud, patterns, risk
 from ..operators import txns as ops
 from ..sources.tables import read_table
 
 # Width of the time chunks used to order one account's amounts in parallel.
 CONCAT_CHUNK_MS = 86_400_000
+# Disputes before this time are learnt from: 2025-03-21 00:00 UTC.
+SCORE_CUT_MS = 1_742_515_200_000
 ALERT_LIMITS_MS = (10_000, 30_000, 60_000, 120_000, 300_000)
 
 
@@ -71,3 +73,9 @@ def alert_precision_by_ttl(spark: SparkSession, base: str) -> DataFrame:
     """Fraud alerts, and those later confirmed as fraud, under several time
     limits, to choose the limit of the alert stream."""
     return fraud.precision_by_ttl(_deduped(spark, base), read_table(spark, base, "fraud_reports"), ALERT_LIMITS_MS)
+
+
+def fraud_scores(spark: SparkSession, base: str, cut_ms: int = SCORE_CUT_MS) -> DataFrame:
+    """How likely each transaction since ``cut_ms`` is a fraud, learnt from the
+    disputes settled before."""
+    return risk.score_new(_deduped(spark, base), read_table(spark, base, "fraud_reports"), cut_ms)
