@@ -33,7 +33,7 @@ SEGMENT_BITS = 19  # an entry's bits all lie in one segment of 64 KB
 PAIR_SHARE = 0.7  # weight of the pair's share beside the word's
 END = 1  # the token after a text's last word
 _BYTES_AT_ONCE = 1 << 21
-_COUNTED_AT_ONCE = 1 << 23  # the more, the fewer counts of the same word are shuffled
+_COUNTED_AT_ONCE = 1 << 22  # the more, the fewer counts of the same word are shuffled
 _BASE = 0x5851F42D4C957F2D
 _MIX = np.int64(0x2545F4914F6CDD1D)
 _BLANK = np.zeros(256, bool)
