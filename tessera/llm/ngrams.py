@@ -32,8 +32,7 @@ BITS_PER_LEVEL = 12
 SEGMENT_BITS = 19  # an entry's bits all lie in one segment of 64 KB
 PAIR_SHARE = 0.7  # weight of the pair's share beside the word's
 END = 1  # the token after a text's last word
-_BYTES_AT_ONCE = 1 << 21
-_COUNTED_AT_ONCE = 1 << 22  # the more, the fewer counts of the same word are shuffled
+_BYTES_AT_ONCE = 1 << 20  # of texts that are handled together
 _BASE = 0x5851F42D4C957F2D
 _MIX = np.int64(0x2545F4914F6CDD1D)
 _BLANK = np.zeros(256, bool)
@@ -46,7 +45,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
         return (x ^ x >> 29) * _MIX ^ x >> 32
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
     def row(base: int) -> np.ndarray:
@@ -71,13 +70,13 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(at, prepend=0) + 1, np.insert(words, at, END)
 
 
-def _chunks(texts: pa.Array, most: int = _BYTES_AT_ONCE):
+def _chunks(texts: pa.Array):
     """Lists of texts (null: empty) of bounded length, as UTF-8."""
     held, size = [], 0
     for value in texts:
         held.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
         size += len(held[-1])
-        if size >= most:
+        if size >= _BYTES_AT_ONCE:
             yield held
             held, size = [], 0
     if held:
@@ -103,7 +102,7 @@ def _counted(texts: DataFrame, keys) -> DataFrame:
     occurs in all texts; each chunk is counted before anything is shuffled."""
     def count(batches):
         for batch in batches:
-            for held in _chunks(batch.column(0), _COUNTED_AT_ONCE):
+            for held in _chunks(batch.column(0)):
                 key, n = np.unique(keys(token_hashes(held)[1]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
