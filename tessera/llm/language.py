@@ -10,6 +10,7 @@ matters as much at their end as at their start.
 from __future__ import annotations
 
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,15 @@ ALL_BYTES = 1 << 24  # of all dictionaries together
 PIECE_BYTES = 2_048
 MARGIN = 0.01  # share of the size by which the runner-up must be larger
 SPREAD = 4.0  # bytes of difference that change the odds by a factor of e
-_OTHER = re.compile(r"[\W\d_]+")
+
+
+def _marks() -> str:
+    """All combining marks, such as vowel signs, as a character class."""
+    marks = [c for c in range(0x300, 0xE0200) if unicodedata.category(chr(c)).startswith("M")]
+    return "".join(re.escape(chr(c)) for c in marks)
+
+
+_OTHER = re.compile(rf"(?:[^\w{_marks()}]|[\d_])+")
 
 
 def dictionaries(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
@@ -46,7 +55,8 @@ def dictionaries(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str, bytes]
     for row in parts:
         found.setdefault(row["lang"], []).append(_plain(row["part"]).encode())
     size = min(DICTIONARY_BYTES, ALL_BYTES // max(1, len(found)))
-    return {lang: b" ".join(parts)[:size] for lang, parts in found.items()}
+    # Cut by bytes, since letters of some scripts take two or three of them.
+    return {lang: b" ".join(p[: size // len(parts) - 1] for p in parts) for lang, parts in found.items()}
 
 
 @lru_cache(2)
@@ -60,7 +70,7 @@ def _compressors(contents: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
 
 
 def _plain(text: str) -> str:
-    """Lower-case letters with single blanks for all else."""
+    """Lower-case letters and their marks, with single blanks for all else."""
     return _OTHER.sub(" ", text.lower())
 
 
@@ -76,7 +86,8 @@ def identify(docs: DataFrame, known: dict[str, bytes], margin: float = MARGIN) -
     size is within ``margin``, which rejects the answer).
 
     Null texts and texts without a letter get ``und``, score 0 and are not
-    sure; so does every text if no language is known.
+    sure; so does every text if no language is known.  Input columns with
+    these names are replaced.
     """
     langs = sorted(known)
     contents = docs.sparkSession.sparkContext.broadcast(tuple(known[lang] for lang in langs))
