@@ -29,14 +29,11 @@ PIECE_BYTES = 2_048
 MARGIN = 0.01  # share of the size by which the runner-up must be larger
 SPREAD = 4.0  # bytes of difference that change the odds by a factor of e
 
-
-def _marks() -> str:
-    """All combining marks, such as vowel signs, as a character class."""
-    marks = [c for c in range(0x300, 0xE0200) if unicodedata.category(chr(c)).startswith("M")]
-    return "".join(re.escape(chr(c)) for c in marks)
-
-
-_OTHER = re.compile(rf"(?:[^\w{_marks()}]|[\d_])+")
+# Combining marks of the scripts in wide use.
+_MARKS = "".join(re.escape(chr(c)) for c in range(0x300, 0x10000) if unicodedata.category(chr(c)).startswith("M"))
+_MARK = re.compile(f"[{_MARKS}]")  # such as a vowel sign
+_OTHER = re.compile(r"[\W\d_]+")
+_OTHER_THAN_MARKS = re.compile(rf"(?:[^\w{_MARKS}]|[\d_])+")
 
 
 def dictionaries(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
@@ -71,7 +68,8 @@ def _compressors(contents: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
 
 def _plain(text: str) -> str:
     """Lower-case letters and their marks, with single blanks for all else."""
-    return _OTHER.sub(" ", text.lower())
+    other = _OTHER if text.isascii() or not _MARK.search(text) else _OTHER_THAN_MARKS  # the slower one
+    return other.sub(" ", text.lower())
 
 
 def _sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:

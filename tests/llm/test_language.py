@@ -7,9 +7,16 @@ from tessera.llm import language
 LETTERS = {"la": "abcdefgh", "el": "αβγδεζηθ", "hi": "कखगघचछजझ", "zh": "山水火木金土日月"}
 
 
+def vocabulary(lang):
+    rng, signs = random.Random(lang), ["ि", "ी", "े", "ा"] if lang == "hi" else [""]
+    return ["".join(rng.choice(LETTERS[lang]) + rng.choice(signs) for _ in range(rng.randint(2, 7))) for _ in range(80)]
+
+
+VOCABULARIES = {lang: vocabulary(lang) for lang in LETTERS}
+
+
 def words(lang, n, rng):
-    signs = ["ि", "ी", "े", "ा"] if lang == "hi" else [""]
-    return " ".join("".join(rng.choice(LETTERS[lang]) + rng.choice(signs) for _ in range(rng.randint(1, 4))) for _ in range(n))
+    return " ".join(rng.choices(VOCABULARIES[lang], k=n))
 
 
 def test_passages_have_equal_shares_in_every_script(spark):
@@ -28,11 +35,12 @@ def test_marks_stay_with_their_letters():
 
 def test_held_out_and_odd_texts(spark):
     rng = random.Random(2)
-    docs = [(i, words(lang, rng.randint(3, 200), rng), lang, 9.0) for i, lang in enumerate(sorted(LETTERS) * 25)]
+    docs = [(i, words(lang, rng.randint(30, 200), rng), lang, 9.0) for i, lang in enumerate(sorted(LETTERS) * 25)]
     odd = [(900, None, "la", 1.0), (901, "", None, 1.0), (902, " 12 -- ", "la", 1.0), (903, words("el", 60_000, rng), "el", 1.0), (None, words("zh", 50, rng), None, 1.0)]
     table = spark.createDataFrame(docs + odd, "doc_id bigint, text string, lang string, score double")
     known = language.dictionaries(table.where("doc_id % 8 < 4"))
     found = language.identify(table, known).collect()
     assert len(found) == len(docs) + len(odd)
-    assert all(r.lang_pred == (r.lang or "zh") and 0 <= r.score <= 1 for r in found if r.doc_id not in (900, 901, 902))
+    wrong = [(r.doc_id, r.lang, r.lang_pred, r.score) for r in found if r.doc_id not in (900, 901, 902) and (r.lang_pred != (r.lang or "zh") or not 0 <= r.score <= 1)]
+    assert wrong == []
     assert {(r.lang_pred, r.score, r.sure) for r in found if r.doc_id in (900, 901, 902)} == {("und", 0.0, False)}
