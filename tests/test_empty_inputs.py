@@ -11,6 +11,7 @@ import pytest
 MODULES = ["stays", "txns", "kv", "text", "parties", "readings", "people", "logs", "cells", "keyed", "streams"]
 ONE_ROW = {"count_rows", "kv_count_rows", "count_groups", "small_txn_ratio", "total_line_length",
            "average_salary"}
+SEVERAL_ROWS = {"count_lines_containing": 2, "alert_precision_by_ttl": 5}
 
 
 def _jobs():
@@ -38,8 +39,8 @@ def empty_base(data_root, tmp_path_factory):
 @pytest.mark.parametrize("name,job", list(_jobs()), ids=[n for n, _ in _jobs()])
 def test_job_on_empty_tables(spark, empty_base, name, job):
     n = job(spark, empty_base).count()
-    if name == "count_lines_containing":
-        assert n == 2
+    if name in SEVERAL_ROWS:
+        assert n == SEVERAL_ROWS[name]
     elif name in ONE_ROW:
         assert n == 1
     else:

@@ -17,7 +17,8 @@ JOBS = [
     txns.concat_amounts_by_account, kv.collect_set_by_key, kv.sort_by_key, text.token_counts, text.top_words,
     text.tokenize_lines, parties.join_union_parties, readings.station_monthly_stats, people.json_names,
     people.average_salary_by_dept, logs.log_latest_per_key, logs.consumer_lag, logs.merge_stays_from_log,
-    cells.cells_scan, keyed.keyed_change_rejects,
+    cells.cells_scan, keyed.keyed_change_rejects, cells.cells_to_profiles, keyed.keyed_history, txns.alert_precision_by_ttl,
+    logs.service_health_hourly, stays.location_moves, stays.location_peak_occupancy,
 ]
 
 
