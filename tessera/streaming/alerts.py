@@ -8,12 +8,12 @@ corrects what it changes, however late its rows are.
 1. The stream is de-duplicated by a streaming aggregation, so the state
    store knows the delivery that counts for every transaction.
 2. Each micro-batch puts the transactions it changed into a table in parts
-   by event hour.
+   by event time.
 3. Only time slots near a change are computed again, by the same rule as in
    the batch job.  Alerts found there and not yet standing are added;
    standing alerts that no longer hold are removed.
 
-Transactions and alerts are committed together, and only the hours near a
+Transactions and alerts are committed together, and only the parts near a
 change are read and written.  So the work of a batch doesn't grow with the
 history, and a stop and restart neither loses nor repeats an alert.
 """
@@ -31,7 +31,7 @@ from ..sources.parted import Parted, PartedTables
 from ..workspace import cut_lineage
 from .runner import run_stream
 
-HOUR_MS = 3_600_000
+PART_MS = 21_600_000  # six hours of event time
 EVENT_SCHEMA = "txn_id bigint, ts_ms bigint, account_id bigint, amount int"
 FRAUD_SCHEMA = "account_id bigint, txn_id bigint, ts_ms bigint, amount int, detail string"
 PATTERN_SCHEMA = (
@@ -55,8 +55,8 @@ class AlertStream:
         self.time = time
         self.reach_ms = reach_ms
         self.tables = PartedTables(spark, f"{root}/tables", {
-            "events": Parted(EVENT_SCHEMA, F.floor(F.col("ts_ms") / HOUR_MS)),
-            "alerts": Parted(f"{schema}, emitted_at timestamp", F.floor(F.col(time) / HOUR_MS)),
+            "events": Parted(EVENT_SCHEMA, F.floor(F.col("ts_ms") / PART_MS)),
+            "alerts": Parted(f"{schema}, emitted_at timestamp", F.floor(F.col(time) / PART_MS)),
         })
 
     def run(self, txns: DataFrame, checkpoint: str, **kw):
@@ -80,11 +80,11 @@ class AlertStream:
             slots = changed.select(F.explode(F.sequence(F.col("slot") - steps, F.col("slot") + steps)).alias("__slot")).distinct()
             return rows.withColumn("__slot", self._slot(time)).join(slots, "__slot", "left_semi").drop("__slot")
 
-        # One number for each hour near a change; other hours' files are not read.
-        first, last = (F.floor((F.col("slot") + n) * self.reach_ms / F.lit(HOUR_MS)).cast("int") for n in (-2, 3))
-        hours = {r[0] for r in changed.select(F.explode(F.sequence(first, last))).distinct().collect()}
+        # One number for each part near a change; the files of others are not read.
+        first, last = (F.floor((F.col("slot") + n) * self.reach_ms / F.lit(PART_MS)).cast("int") for n in (-2, 3))
+        near_parts = {r[0] for r in changed.select(F.explode(F.sequence(first, last))).distinct().collect()}
         events, alerts = (
-            self.tables.rows_of(name, [p for p in self.tables.parts(name, batch_id - 1) if p.part in hours])
+            self.tables.rows_of(name, [p for p in self.tables.parts(name, batch_id - 1) if p.part in near_parts])
             for name in ("events", "alerts")
         )
         kept = events.join(placed, ["txn_id", "ts_ms"], "left_anti")
@@ -98,7 +98,7 @@ class AlertStream:
             near(alerts, self.time, 1).withColumn("__now", F.lit(False)))
         standing = both.groupBy(*self.columns).agg(F.bool_or("__now").alias("__now"), F.min("emitted_at").alias("emitted_at"))
         alerts = known.unionByName(standing.where("__now").drop("__now"))
-        self.tables.commit(batch_id, {"events": events, "alerts": alerts}, {"events": hours, "alerts": hours})
+        self.tables.commit(batch_id, {"events": events, "alerts": alerts}, {"events": near_parts, "alerts": near_parts})
 
     def _slot(self, time: str) -> Column:
         return F.floor(F.col(time) / F.lit(self.reach_ms))

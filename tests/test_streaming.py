@@ -147,9 +147,9 @@ def test_late_transactions_add_and_withdraw_alerts_once(spark):
         emitted.append(now)
     assert seen == [[2], [2, 3], [3, 5], [3, 5]]
     assert emitted[1][2] == emitted[0][2] and emitted[3] == emitted[2]
-    # A batch writes the hours near its changes and no others.
+    # A batch writes the parts near its changes and no others.
     folders = [{p.part: p.folder for p in found.tables.parts("events", i)} for i in range(4)]
-    assert {h for h in folders[0] if folders[1][h] == folders[0][h]} == {240} and set(folders[3]) == {120, 240}
+    assert {h for h in folders[0] if folders[1][h] == folders[0][h]} == {40} and set(folders[3]) == {20, 40}
 
 
 MSG_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
