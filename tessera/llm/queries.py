@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import hamming, language, mixing, ngrams, pii, resampling, simhash, toxicity, vectors
+from . import hamming, language, mixing, near_texts, ngrams, pii, resampling, simhash, toxicity, vectors
 from .bpe import Codec
 from .sampling import in_fold
 
@@ -97,3 +97,8 @@ def text_probability(spark: SparkSession, base: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
     """A quarter of the documents, drawn to resemble the benchmark texts."""
     return resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def near_text_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of five words."""
+    return near_texts.near_texts(read_table(spark, base, "documents"))
