@@ -145,8 +145,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest
-    ``doc_id``.  Repeated rows with its id are kept once; rows without an id
-    cannot be named as copies and stay."""
+    ``doc_id``.  Repeated rows with its id and text are kept once, different
+    texts with one id all stay, and so do rows without an id, which cannot be
+    named as copies."""
     first = near_duplicates(docs, shingle).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first.distinct(), "doc_id", "left_semi").withColumn("__text", F.xxhash64("text"))
+    kept = kept.dropDuplicates(["doc_id", "__text"]).drop("__text")
     return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)

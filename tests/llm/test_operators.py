@@ -51,6 +51,11 @@ def test_one_document_of_a_group_stays(odd):
     assert kept.count(5) == 1 and 103 not in kept and None in kept
 
 
+def test_different_texts_with_one_id_stay(spark):
+    docs = documents(spark, [(1, t, "en", "s0") for t in ("red green blue grey", "seven lamps burn here", "red green blue grey")])
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == ["red green blue grey", "seven lamps burn here"]
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((150, 16))
