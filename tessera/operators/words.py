@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import TOKEN_MODES, tokenize
+from ..sources.tables import spread_by_size
 from .relational import dense_positions, top_k
 
+LINE_BYTES = 1 << 19  # of lines in a task; a Parquet dictionary holds 1 MiB
+
 
 def tokens(lines: DataFrame, line: str = "line", mode: str = "tokens",
            keep: tuple[str, ...] = ()) -> DataFrame:
@@ -26,13 +29,19 @@ def word_count(lines: DataFrame, line: str = "line", mode: str = "tokens") -> Da
 
 
 def tokenize_all_modes(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """``mode, *keep, line, pos, token`` for all three tokenizers in one scan."""
+    """``mode, *keep, line, pos, token`` for all three tokenizers at once.
+
+    Every token's row repeats its line.  A task gets few enough lines for a
+    Parquet file's dictionary, so a written result holds each line once and
+    not once per token.
+    """
+    lines = spread_by_size(lines.select(*keep, F.col(line).alias("line")), "line", LINE_BYTES)
     per_mode = F.array(*[
-        F.struct(F.lit(m).alias("mode"), tokenize(line, m).alias("toks")) for m in TOKEN_MODES
+        F.struct(F.lit(m).alias("mode"), tokenize("line", m).alias("toks")) for m in TOKEN_MODES
     ])
     return (
-        lines.select(*keep, F.col(line).alias("line"), F.explode(per_mode).alias("__m"))
-        .select("__m.mode", *keep, "line", F.posexplode("__m.toks").alias("__p", "token"))
+        lines.select(*keep, "line", F.inline(per_mode))
+        .select("mode", *keep, "line", F.posexplode("toks").alias("__p", "token"))
         .select("mode", *keep, "line", (F.col("__p") + 1).cast("int").alias("pos"), "token")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -26,3 +27,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, *df.columns)
     return df
+
+
+def spread_by_size(df: DataFrame, column: str, size: int) -> DataFrame:
+    """Spread rows over as many tasks as leave each about ``size`` bytes of a
+    text column."""
+    total = df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return df.repartition(total // size + 1, *df.columns)

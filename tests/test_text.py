@@ -68,3 +68,13 @@ def test_dense_positions_match_a_sort(spark, groups):
     assert {r.id: r.pos for r in out} == want
     if not groups:
         assert [r.pos for r in out] == list(range(1, len(rows) + 1))
+
+
+def test_written_tokens_hold_each_line_once(spark, tmp_path):
+    """The rows of a line's tokens repeat the line, but their files don't."""
+    rng = random.Random(1)
+    lines = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(150)) for _ in range(2500)]
+    out = tmp_path / "tokens"
+    words.tokenize_all_modes(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), "line").write.parquet(str(out))
+    assert spark.read.parquet(str(out)).count() == 3 * 150 * len(lines)
+    assert sum(f.stat().st_size for f in out.glob("*.parquet")) < 5 * sum(map(len, lines))
