@@ -1,11 +1,14 @@
 """Stay parsing and merging: hand-traced cases and properties."""
 
+import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.localtime import format_local_time, parse_local_time
+from tessera.operators import stay_table, visits
 from tessera.operators import stays as ops
 from tessera.operators.intervals import merge_intervals
 from tessera.sources.text import read_numbered_lines
@@ -196,3 +199,11 @@ def test_stay_gaps(spark):
     got = {(r.user, r.location): (r.islands, r.gaps, r.total_gap_s, r.max_gap_s)
            for r in ops.stay_gaps(ops.parse_stay_lines(_lines(spark, rows)), chunk_size=1800).collect()}
     assert got == {("U", "L"): (3, 2, 5400, 3600), ("V", "L"): (1, 0, 0, None)}
+
+
+def test_islands_take_two_shuffles_and_no_join(spark):
+    df = spark.createDataFrame([("a", 1, 2, 1)], "k string, s long, e long, n long")
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    plan = merge_intervals(df, ["k"], "s", "e", ["n"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before
