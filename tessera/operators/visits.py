@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import cut_lineage
 from .intervals import DEFAULT_CHUNK_SECONDS, merge_intervals
 from .relational import next_in_order
 from .stays import LOCAL_OFFSET_SECONDS, STAY_KEYS, stay_end
@@ -19,8 +20,9 @@ DAY_SECONDS = 86_400
 
 
 def visits(stays: DataFrame) -> DataFrame:
-    """``user, location, start_s, end_s`` of every merged visit."""
-    return merge_intervals(stay_end(stays), STAY_KEYS, "start_s", "end_s").select(*STAY_KEYS, "start_s", "end_s")
+    """``user, location, start_s, end_s`` of every merged visit, written once
+    since the reports read it twice."""
+    return cut_lineage(merge_intervals(stay_end(stays), STAY_KEYS, "start_s", "end_s").select(*STAY_KEYS, "start_s", "end_s"))
 
 
 def peak_occupancy(visited: DataFrame, chunk_size: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:

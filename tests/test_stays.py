@@ -207,3 +207,11 @@ def test_islands_take_two_shuffles_and_no_join(spark):
     plan = merge_intervals(df, ["k"], "s", "e", ["n"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
     assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before
+
+
+def test_moves_merge_the_visits_once(spark):
+    stays = spark.createDataFrame([("u", "a", 0, 1), ("u", "b", 90, 1)], "user string, location string, start_s long, minutes long")
+    moved = visits.moves(visits.visits(stays))
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search("LogicalRDD|LocalRelation", plan)
+    assert [tuple(r) for r in moved.collect()] == [("a", "b", 1, 1, 30.0)]
