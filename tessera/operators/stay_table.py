@@ -15,10 +15,17 @@ from ..sources.parted import Parted, PartedTables
 from ..workspace import cut_lineage
 from . import stays as ops
 
+TASK_ROWS = 1_000_000  # sorted by one task
 STAY = ("user", "location", "start_s", "minutes")
 SCHEMA = "user string, location string, start_s bigint, minutes bigint, day date, copies bigint, first_file string"
 
 
+def _spread(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` over so many tasks that each gets a bounded number: the first
+    file of a stay is text, and Spark sorts a task's rows to find the least."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, count // TASK_ROWS + 1), *rows.columns)
+
+
 class StayTable:
     """The stay table in folder ``path``, in parts by local day.  It is made by
     the first load and never replaced."""
@@ -48,8 +55,11 @@ class StayTable:
         if names.isEmpty():
             return
         day = local_date("start_s", ops.LOCAL_OFFSET_SECONDS)
-        days = {r[0] for r in stays.select(F.unix_date(day)).distinct().collect()}  # one number a day
-        added = stays.groupBy(*STAY).agg(F.count(F.lit(1)).alias("copies"), F.min("file_name").alias("first_file")).withColumn("day", day)
+        days = {r[0]: r[1] for r in stays.groupBy(F.unix_date(day)).count().collect()}  # one short row a day
         held = self.tables.rows_of("stays", [r for r in self.tables.parts("stays", last) if r.part in days])
-        merged = held.unionByName(added).groupBy(*STAY, "day").agg(F.sum("copies").alias("copies"), F.min("first_file").alias("first_file"))
+        added = _spread(stays, sum(days.values())).select(
+            *STAY, day.alias("day"), F.lit(1).cast("bigint").alias("copies"), F.col("file_name").alias("first_file")
+        )
+        both = _spread(held, held.count()).unionByName(added)
+        merged = both.groupBy(*STAY, "day").agg(F.sum("copies").alias("copies"), F.min("first_file").alias("first_file"))
         self.tables.commit(last + 1, {"stays": merged.select(held.columns), "files": known.union(names)})

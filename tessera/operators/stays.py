@@ -102,16 +102,16 @@ def quarantine_stay_lines(lines: DataFrame, line_col: str = "line",
 def split_stay_lines(lines: DataFrame, line_col: str = "line",
                      keep: tuple[str, ...] = ("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
     """The results of ``parse_stay_lines`` and ``quarantine_stay_lines`` from
-    one parse, which is written once; each result reads only its own part."""
+    one parse, which is written once, as it comes and without a sort."""
     good = F.col("reason").isNull()
     parsed = classify_stay_lines(spread_small_input(lines), line_col).select(
         *keep, *[F.when(good, F.col(c)).alias(c) for c in ("user", "location", "start_s", "minutes")],
-        F.when(~good, F.col(line_col)).alias("line"), "reason", good.alias("parsed"),
+        F.when(~good, F.col(line_col)).alias("line"), "reason",
     )
-    stage = cut_lineage(parsed, partition_by=("parsed",))
+    stage = cut_lineage(parsed)
     return (
-        stage.where("parsed").select(*keep, "user", "location", "start_s", "minutes"),
-        stage.where("not parsed").select(*keep, "line", "reason"),
+        stage.where(good).select(*keep, "user", "location", "start_s", "minutes"),
+        stage.where(~good).select(*keep, "line", "reason"),
     )
 
 

@@ -215,3 +215,22 @@ def test_moves_merge_the_visits_once(spark):
     plan = moved._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search("LogicalRDD|LocalRelation", plan)
     assert [tuple(r) for r in moved.collect()] == [("a", "b", 1, 1, 30.0)]
+
+
+def test_stay_table_sorts_few_rows_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stay_table, "TASK_ROWS", 20)
+    plans = []
+    commit = stay_table.PartedTables.commit
+
+    def seen(self, number, rows, *more):
+        plans.append(rows["stays"]._jdf.queryExecution().executedPlan().toString())
+        commit(self, number, rows, *more)
+
+    monkeypatch.setattr(stay_table.PartedTables, "commit", seen)
+    table = stay_table.StayTable(spark, str(tmp_path / "stays"))
+    for file in ("b", "a"):
+        lines = [(file, i, f"u{i % 300},l,2025-03-01 10:00:00,5") for i in range(600)]
+        table.load(spark.createDataFrame(lines, "file_name string, line_no long, line string"), str(tmp_path / f"rejects-{file}"))
+    tasks = [[int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", p)] for p in plans]
+    assert 31 in tasks[0] and {16, 31} <= set(tasks[1])
+    assert {(r.copies, r.first_file) for r in table.read().collect()} == {(4, "a")} and table.read().count() == 300
