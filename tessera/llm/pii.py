@@ -24,10 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import cut_lineage
-from .sampling import bounded_sample, unit_hash
+from .sampling import unit_hash
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000  # candidates of each class that the trees learn from
 # Share of rewritten spans among the examples above the threshold.  The others
 # may hold personal data in just these forms, so it must not be near 1.
 PRECISION = 0.85
@@ -231,14 +230,14 @@ def _tree(lines: list[str], candidate: Column) -> Column:
     )
 
 
-def train(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> Scorer:
+def train(docs: DataFrame, precision: float = PRECISION) -> Scorer:
     """Learn to score candidates from all texts of ``docs``.
 
     True examples are the strict rules' spans, rewritten so that these rules
-    miss them; every other candidate is a false one.  At most about
-    ``sample`` true and as many false ones are used, chosen by hash; a third
-    of them is held back to set the threshold: the lowest score from which on
-    at least ``precision`` of them are true.  If no score is precise enough,
+    miss them; every other candidate is a false one.  All of them are used: a
+    third, chosen by hash, sets the threshold, and the trees learn from the
+    others.  The threshold is the lowest score from which on at least
+    ``precision`` of the examples are true.  If no score is precise enough,
     or nothing is true, nothing is added to the strict rules' spans; if
     nothing is false, all candidates are.
     """
@@ -248,16 +247,15 @@ def train(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -
     examples = cut_lineage(seen.select("doc_id", F.inline(near)).withColumn("label", F.col("marked").cast("double")).where(
         ~F.col("marked") | (F.col("kind") != "ip")
     ))
-    chosen = cut_lineage(bounded_sample(examples, sample, ["label"], ["doc_id", "start"]))
     held = unit_hash("doc_id", "start", seed=5) < 1 / 3
-    learn = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen.where(~held))
+    learn = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.where(~held))
     labels = {r[0] for r in learn.select("label").distinct().collect()}
     if len(labels) < 2:
         return Scorer((), 0.0 if labels == {1.0} else 2.0)
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(learn)
     texts = re.split(r"\n\s*Tree \d+ \(weight [^)]*\):\n", model.toDebugString)[1:]
     trees = tuple(zip(model.treeWeights, texts))
-    scored = chosen.where(held).withColumn("c", F.struct(*FEATURES))
+    scored = examples.where(held).withColumn("c", F.struct(*FEATURES))
     steps = scored.groupBy(F.floor(Scorer(trees, 0).score(F.col("c")) * 100).alias("step")).agg(
         F.sum("label").alias("true"), F.count(F.lit(1)).alias("all")
     ).orderBy(F.desc("step")).collect()  # at most 101 rows

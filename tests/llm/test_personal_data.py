@@ -60,3 +60,12 @@ def test_masking_matches_a_plain_loop(spark):
                 want += r.text[at:s.start] + "[IP]"
             at = max(at, s.end)
         assert r.masked == want + r.text[at:]
+
+
+def test_every_candidate_counts_for_the_threshold(spark):
+    """Bare numbers are phone numbers too rarely, however many other numbers there are."""
+    rng = random.Random(5)
+    texts = [f"call {'+' if i < 1000 else ''}{rng.randint(10**9, 10**10 - 1)} now" for i in range(1400)]
+    texts += [" and ".join(f"order {rng.randint(10**11, 10**12 - 1)}" for _ in range(100)) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert pii.with_spans(docs, pii.train(docs)).where("size(found) > size(strict)").count() == 0
