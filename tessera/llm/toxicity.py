@@ -5,12 +5,13 @@ sequences that make up a much larger part of toxic than of clean examples
 carry weight, since the others say nothing about toxicity and would let chance
 resemblances decide.  The text's length is one more coordinate, so a sequence
 that a long text holds once by chance differs from one that a text repeats.
-The examples lie in an inverted index, and the neighbours are exact.
+The examples lie in an inverted index of bounded size, whose entries also
+count the labelled texts nearest to them; a text's nearest entries are exact.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import cut_lineage
-from .sampling import bounded_sample
+from .sampling import unit_hash
 
-EXAMPLES = 4_000  # labelled texts of each class
+EXAMPLES = 4_000  # entries of the index from each class
 MOST_TERMS = 4_096
 LIFT = 8.0  # how much more often a term occurs in toxic examples, by their length
 LEAST_TEXTS = 3  # toxic examples that hold it
@@ -30,6 +31,7 @@ PLAIN = 100  # characters of text that count as much as a term of weight 1
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5  # what the share of toxic texts counts beside the neighbours
 _TABLE = 1 << 20
+_FILTER = 1 << 22
 _POINTS_AT_ONCE = 1 << 20
 
 
@@ -73,7 +75,7 @@ class Examples:
     vocabulary: np.ndarray  # sorted term hashes
     weights: np.ndarray  # of the terms
     ids: np.ndarray  # the examples
-    toxic: np.ndarray
+    toxic: np.ndarray  # share of toxic texts among those that an example stands for
     stands: np.ndarray  # how many labelled texts an example stands for
     plain: np.ndarray  # the length's coordinate
     starts: np.ndarray  # where each term's entries start
@@ -125,73 +127,110 @@ class Examples:
 def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Build the index from ``docs`` and ``labels`` (``doc_id``, ``toxic``).
 
-    At most about ``examples`` labelled texts of each class are used, chosen
-    by hash; the sample and the number of terms bound the index's size.
-    Labels that are null or name no document are left out.
+    Every labelled text counts for the terms and for the votes.  About
+    ``examples`` texts of each class, chosen by hash, are the index's entries,
+    which bounds its size; each other text is counted by the entry nearest to
+    it.  Labels that are null or name no document are left out.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).where("toxic in (0, 1)")
-    chosen = bounded_sample(labels, examples, ["toxic"], ["doc_id"])
-    # The sample is bounded, so it may go to every task.
-    texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text"))
-    totals = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
-    sizes = texts.groupBy("toxic").agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
-    used, length = {r[0]: r[1] for r in sizes}, {r[0]: max(1, r[2]) for r in sizes}
-
-    def frequencies(batches):
-        for batch in batches:
-            toxic = batch.column(0).to_numpy(zero_copy_only=False)
-            at = 0
-            for held in _batches(batch.column(1)):
-                owner, value = terms(held)
-                order = np.lexsort((owner, value))
-                owner, value = owner[order], value[order]
-                new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
-                bad = toxic[at : at + len(held)][owner]
-                term, which = np.unique(value, return_inverse=True)
-                counts = [np.bincount(which, w, len(term)).astype(np.int64) for w in (bad, 1 - bad, bad * new)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (term, *counts)], ["term", "bad", "good", "texts"])
-                at += len(held)
-
-    lift = (F.col("bad") + 0.5) / length.get(1.0, 1) / ((F.col("good") + 0.5) / length.get(0.0, 1))
-    gain = F.col("bad") * F.log("lift")
-    picked = (
-        texts.select("toxic", "text").mapInArrow(frequencies, "term bigint, bad bigint, good bigint, texts bigint")
-        .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("bad", "good", "texts")])
-        .withColumn("lift", lift).where((F.col("texts") >= LEAST_TEXTS) & (F.col("lift") >= LIFT) & (gain >= LEAST_GAIN))
-        .orderBy(gain.desc(), "term").limit(MOST_TERMS).select("term", "lift").collect()
-    )
-    picked.sort()
-    vocabulary = np.array([r["term"] for r in picked], np.int64)
-    empty = Examples(vocabulary, np.log([r["lift"] for r in picked]), *[np.zeros(0)] * 7, 0.0)
+    texts = docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "toxic", "text")
+    empty = _vocabulary(texts)
 
     def vectors(batches):
         for batch in batches:
             lists = []
             for held in _batches(batch.column(3)):
                 owner, term = empty.known(*terms(held))
-                lists += [np.sort(term[owner == i]).tolist() for i in range(len(held))]
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(1, len(held)))
+                lists += [np.sort(t).tolist() for t in np.split(term[order], cuts)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "toxic", "size", "terms"])
 
-    rows = texts.select("doc_id", "toxic", F.length("text").alias("size"), "text").mapInArrow(
+    rows = cut_lineage(texts.select("doc_id", "toxic", F.length("text").alias("size"), "text").mapInArrow(
         vectors, "doc_id bigint, toxic double, size int, terms array<bigint>"
-    ).orderBy("doc_id").collect()
-    stands = {label: totals.get(label, 0) / n for label, n in used.items()}
-    plain = [stands[r["toxic"]] * np.array([r["toxic"], 1]) for r in rows if not r["terms"]]
-    bad, every = np.sum(plain, axis=0) if plain else (0.0, 0.0)
-    return _indexed(empty, [r for r in rows if r["terms"]], stands, (bad + 0.1) / (every + 2))
+    ))
+    telling = F.size("terms") > 0
+    count = {(r[0], r[1]): r[2] for r in rows.groupBy("toxic", telling).count().collect()}  # at most four rows
+    bad, good = count.get((1.0, False), 0), count.get((0.0, False), 0)
+    share = [examples / max(1, count.get((label, True), 0)) for label in (0.0, 1.0)]
+    entry = unit_hash("doc_id", seed=11) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
+    index = _indexed(empty, rows.where(telling & entry).orderBy("doc_id", "toxic").collect(), (bad + 0.1) / (bad + good + 2))
+    return index if min(share) >= 1 else _counted(index, rows.where(telling & ~entry))
+
+
+def _vocabulary(texts: DataFrame) -> Examples:
+    """An index without entries, with the most telling terms of all ``texts``."""
+    length = {r[0]: max(1, r[1] or 0) for r in texts.groupBy("toxic").agg(F.sum(F.length("text"))).collect()}
+
+    def occurrences(rows: DataFrame, wanted=None) -> DataFrame:
+        """``term, n, texts``: its occurrences, and the texts that hold it."""
+
+        def counted(batches):
+            for batch in batches:
+                for held in _batches(batch.column(0)):
+                    owner, value = terms(held)
+                    if wanted is not None:
+                        likely = wanted.value[value & _FILTER - 1]
+                        owner, value = owner[likely], value[likely]
+                    order = np.lexsort((owner, value))
+                    owner, value = owner[order], value[order]
+                    new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
+                    term, which, n = np.unique(value, return_inverse=True, return_counts=True)
+                    held_by = np.bincount(which, new, len(term)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (term, n, held_by)], ["term", "n", "texts"])
+
+        return rows.select("text").mapInArrow(counted, "term bigint, n bigint, texts bigint").groupBy("term").agg(
+            F.sum("n").alias("n"), F.sum("texts").alias("texts")
+        )
 
+    def telling(rows: DataFrame) -> DataFrame:
+        lift = (F.col("bad") + 0.5) / length.get(1.0, 1) / ((F.col("good") + 0.5) / length.get(0.0, 1))
+        rows = rows.withColumn("lift", lift).withColumn("gain", F.col("bad") * F.log("lift"))
+        return rows.where((F.col("lift") >= LIFT) & (F.col("gain") >= LEAST_GAIN))
 
-def _indexed(empty: Examples, rows: list, stands: dict[float, float], prior: float) -> Examples:
+    # Terms that toxic texts hold too rarely needn't be counted in clean ones.
+    toxic = occurrences(texts.where("toxic = 1")).where(F.col("texts") >= LEAST_TEXTS).select("term", F.col("n").alias("bad"))
+    toxic = cut_lineage(telling(toxic.withColumn("good", F.lit(0))).select("term", "bad"))
+    places = toxic.select(F.col("term").bitwiseAND(F.lit(_FILTER - 1)).cast("int").alias("at")).distinct().toArrow()
+    wanted = np.zeros(_FILTER, bool)
+    wanted[places.column("at").to_numpy()] = True
+    clean = occurrences(texts.where("toxic = 0"), texts.sparkSession.sparkContext.broadcast(wanted))
+    both = toxic.join(clean.select("term", F.col("n").alias("good")), "term", "left").fillna(0, ["good"])
+    picked = telling(both).orderBy(F.desc("gain"), "term").limit(MOST_TERMS).select("term", "lift").collect()
+    picked.sort()
+    vocabulary = np.array([r["term"] for r in picked], np.int64)
+    return Examples(vocabulary, np.log([r["lift"] for r in picked]), *[np.zeros(0)] * 7, 0.0)
+
+
+def _indexed(empty: Examples, rows: list, prior: float) -> Examples:
     found = [empty.vector(np.array(r["terms"]), r["size"]) for r in rows]
     term, value = (np.concatenate([f[i] for f in found]) if rows else np.zeros(0, np.int64) for i in (0, 1))
     example = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
     order = np.argsort(term, kind="stable")
     starts = np.searchsorted(term[order], np.arange(len(empty.vocabulary) + 1))
     toxic = np.array([r["toxic"] for r in rows])
-    weight = np.array([stands[r["toxic"]] for r in rows])
-    ids = np.array([r["doc_id"] if r["doc_id"] is not None else -1 for r in rows], np.int64)
+    ids = np.array([r["doc_id"] for r in rows], np.int64)
     plain = np.array([f[2] for f in found])
-    return Examples(empty.vocabulary, empty.weights, ids, toxic, weight, plain, starts, example[order], value[order], prior)
+    return Examples(empty.vocabulary, empty.weights, ids, toxic, np.ones(len(rows)), plain, starts, example[order], value[order], prior)
+
+
+def _counted(index: Examples, others: DataFrame) -> Examples:
+    """``index`` with each of the ``others`` counted by its nearest entry."""
+    shared = others.sparkSession.sparkContext.broadcast(index)
+
+    def nearest(batches):
+        for batch in batches:
+            at = [int(shared.value.nearest(*shared.value.vector(np.array(t), n), 1)[0][0])
+                  for t, n in zip(batch.column(2).to_pylist(), batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), batch.column(0)], ["at", "toxic"])
+
+    found = others.select("toxic", "size", "terms").mapInArrow(nearest, "at bigint, toxic double").groupBy("at").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")
+    ).collect()  # at most one row for each entry
+    toxic, stands = index.toxic.copy(), index.stands.copy()
+    for r in found:
+        toxic[r["at"]], stands[r["at"]] = (toxic[r["at"]] + r["bad"]) / (1 + r["n"]), 1 + r["n"]
+    return replace(index, toxic=toxic, stands=stands)
 
 
 def score(docs: DataFrame, examples: Examples) -> DataFrame:

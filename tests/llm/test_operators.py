@@ -159,6 +159,18 @@ def test_repeated_word_tells_toxic_texts(spark):
     assert all((r.toxicity >= 0.7) == (r.doc_id % 3 == 0) for r in found)
 
 
+def test_every_labelled_text_counts(spark):
+    """Invented texts with more labels than the index has entries."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    bad = ["zmoruk", "qwopvy", "xulrtz", "yvvwnk", "tuxqos", "wzyrrp"]
+    texts = [" ".join(rng.choices(words, k=40) + [bad[i % 6]] * (6 if i < 90 else 0)) for i in range(300)]
+    docs = documents(spark, [(i, t, "en", "s0") for i, t in enumerate(texts)])
+    index = toxicity.learn(docs, docs.selectExpr("doc_id", "int(doc_id < 90) as toxic"), examples=12)
+    assert all(np.isin(toxicity.terms([word])[1], index.vocabulary).all() for word in bad)
+    assert len(index.ids) < 60 and index.stands @ index.toxic == pytest.approx(90)
+
+
 def test_word_model_knows_its_words(odd):
     found = {r.doc_id: r for r in ngrams.score(odd, ngrams.learn(odd.where("doc_id <> 102"))).collect()}
     assert (found[100].n_tokens, found[101].n_tokens, found[102].n_tokens) == (1, 1, 30_001)
