@@ -30,8 +30,10 @@ LENGTHS = (4, 5, 6)  # characters of a term
 PLAIN = 100  # characters of text that count as much as a term of weight 1
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5  # what the share of toxic texts counts beside the neighbours
+FIRST_PART = 0.25  # of the clean examples; rules out most terms before the rest is counted
 _TABLE = 1 << 20
-_FILTER = 1 << 22
+_FILTER = 1 << 24
+_PLACES = 1 << 26
 _POINTS_AT_ONCE = 1 << 20
 
 
@@ -133,7 +135,7 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
     it.  Labels that are null or name no document are left out.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).where("toxic in (0, 1)")
-    texts = docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "toxic", "text")
+    texts = _labelled(docs.select("doc_id", "text"), labels)
     empty = _vocabulary(texts)
 
     def vectors(batches):
@@ -158,6 +160,33 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
     return index if min(share) >= 1 else _counted(index, rows.where(telling & ~entry))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic, text`` of the inner join of ``docs`` and ``labels``.
+
+    Texts are far larger than labels, so the labels are sent to them: ids are
+    hashed to places, and a table of bounded size, which every task gets, holds
+    the label that all documents of a place share.  Only texts from places
+    whose documents differ, or have several labels, are joined by id.
+    """
+    one = F.when(F.count(F.lit(1)) == 1, F.first("toxic").cast("int") + 1).otherwise(3)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES))
+    codes = docs.select("doc_id").join(labels.groupBy("doc_id").agg(one.alias("code")), "doc_id", "left").fillna(0, ["code"])
+    codes = codes.groupBy(place.alias("place")).agg(F.min("code").alias("least"), F.max("code").alias("code"))
+    codes = codes.where("code > 0").select("place", F.when(F.col("least") == F.col("code"), F.col("code")).otherwise(3).alias("code"))
+    table = cut_lineage(_packed(codes))
+    found = docs.withColumn("place", place).join(F.broadcast(table), F.shiftright("place", 5) == F.col("at"))
+    found = found.withColumn("code", F.expr("shiftrightunsigned(codes, cast(2 * (place & 31) AS int)) & 3"))
+    others = cut_lineage(found.where("code = 3").select("doc_id", "text").join(labels, "doc_id").select("doc_id", "toxic", "text"))
+    return found.where("code in (1, 2)").select("doc_id", (F.col("code") - 1).cast("double").alias("toxic"), "text").union(others)
+
+
+def _packed(codes: DataFrame) -> DataFrame:
+    """``at, codes``: the ``code`` (1 to 3) of each ``place``, 32 places to a number."""
+    return codes.groupBy(F.shiftright("place", 5).alias("at")).agg(
+        F.expr("bit_or(shiftleft(cast(code AS bigint), cast(2 * (place & 31) AS int)))").alias("codes")
+    )
+
+
 def _vocabulary(texts: DataFrame) -> Examples:
     """An index without entries, with the most telling terms of all ``texts``."""
     length = {r[0]: max(1, r[1] or 0) for r in texts.groupBy("toxic").agg(F.sum(F.length("text"))).collect()}
@@ -170,7 +199,8 @@ def _vocabulary(texts: DataFrame) -> Examples:
                 for held in _batches(batch.column(0)):
                     owner, value = terms(held)
                     if wanted is not None:
-                        likely = wanted.value[value & _FILTER - 1]
+                        place = value & _FILTER - 1
+                        likely = wanted.value[place >> 5] >> 2 * (place & 31) & 3 > 0
                         owner, value = owner[likely], value[likely]
                     order = np.lexsort((owner, value))
                     owner, value = owner[order], value[order]
@@ -188,15 +218,18 @@ def _vocabulary(texts: DataFrame) -> Examples:
         rows = rows.withColumn("lift", lift).withColumn("gain", F.col("bad") * F.log("lift"))
         return rows.where((F.col("lift") >= LIFT) & (F.col("gain") >= LEAST_GAIN))
 
-    # Terms that toxic texts hold too rarely needn't be counted in clean ones.
-    toxic = occurrences(texts.where("toxic = 1")).where(F.col("texts") >= LEAST_TEXTS).select("term", F.col("n").alias("bad"))
-    toxic = cut_lineage(telling(toxic.withColumn("good", F.lit(0))).select("term", "bad"))
-    places = toxic.select(F.col("term").bitwiseAND(F.lit(_FILTER - 1)).cast("int").alias("at")).distinct().toArrow()
-    wanted = np.zeros(_FILTER, bool)
-    wanted[places.column("at").to_numpy()] = True
-    clean = occurrences(texts.where("toxic = 0"), texts.sparkSession.sparkContext.broadcast(wanted))
-    both = toxic.join(clean.select("term", F.col("n").alias("good")), "term", "left").fillna(0, ["good"])
-    picked = telling(both).orderBy(F.desc("gain"), "term").limit(MOST_TERMS).select("term", "lift").collect()
+    found = occurrences(texts.where("toxic = 1")).where(F.col("texts") >= LEAST_TEXTS).select("term", F.col("n").alias("bad"))
+    found = cut_lineage(telling(found.withColumn("good", F.lit(0).cast("bigint"))).select("term", "bad", "good"))
+    # More clean texts only make a term less telling, so those ruled out by a part of them needn't be counted in the rest.
+    first = unit_hash("doc_id", seed=12) < FIRST_PART
+    for part in (first, ~first):
+        places = _packed(found.select(F.col("term").bitwiseAND(F.lit(_FILTER - 1)).alias("place"), F.lit(1).alias("code"))).toArrow()
+        wanted = np.zeros(_FILTER >> 5, np.int64)
+        wanted[places.column("at").to_numpy()] = places.column("codes").to_numpy()
+        clean = occurrences(texts.where("toxic = 0").where(part), texts.sparkSession.sparkContext.broadcast(wanted))
+        both = found.join(clean.select("term", "n"), "term", "left").fillna(0, ["n"])
+        found = cut_lineage(telling(both.withColumn("good", F.col("good") + F.col("n"))).select("term", "bad", "good"))
+    picked = telling(found).orderBy(F.desc("gain"), "term").limit(MOST_TERMS).select("term", "lift").collect()
     picked.sort()
     vocabulary = np.array([r["term"] for r in picked], np.int64)
     return Examples(vocabulary, np.log([r["lift"] for r in picked]), *[np.zeros(0)] * 7, 0.0)

@@ -171,6 +171,27 @@ def test_every_labelled_text_counts(spark):
     assert len(index.ids) < 60 and index.stands @ index.toxic == pytest.approx(90)
 
 
+def test_labels_are_sent_to_the_texts(spark, monkeypatch, capsys):
+    """Texts get their labels as by a join, without being moved to them; some ids come twice, with several labels or without any."""
+    ids = [i for i in range(300) if i % 3] + [7, 8, None]
+    docs = documents(spark, [(i, f"text {n}", "en", "s0") for n, i in enumerate(ids)])
+    labels = spark.createDataFrame([(i, i % 5 // 4) for i in range(0, 400, 2)] + [(8, 1), (10, 0), (14, 1), (16, None)], "doc_id bigint, toxic int")
+    seen, vocabulary, threshold = [], toxicity._vocabulary, "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(toxicity, "_vocabulary", lambda texts: seen.append(texts) or vocabulary(texts))
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for places in (1 << 26, 1 << 10, 4):
+            monkeypatch.setattr(toxicity, "_PLACES", places, raising=False)
+            toxicity.learn(docs, labels)
+            seen[-1].explain()
+            assert "hashpartitioning" not in capsys.readouterr().out
+    finally:
+        spark.conf.set(threshold, before)
+    joined = sorted(docs.join(labels.where("toxic is not null"), "doc_id").select("doc_id", F.col("toxic").cast("double"), "text").collect())
+    assert all(sorted(texts.collect()) == joined for texts in seen)
+
+
 def test_word_model_knows_its_words(odd):
     found = {r.doc_id: r for r in ngrams.score(odd, ngrams.learn(odd.where("doc_id <> 102"))).collect()}
     assert (found[100].n_tokens, found[101].n_tokens, found[102].n_tokens) == (1, 1, 30_001)
