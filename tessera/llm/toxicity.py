@@ -34,7 +34,7 @@ FIRST_PART = 0.25  # of the clean examples; rules out most terms before the rest
 _TABLE = 1 << 20
 _FILTER = 1 << 24
 _PLACES = 1 << 26
-_POINTS_AT_ONCE = 1 << 20
+_POINTS_AT_ONCE = 1 << 19
 
 
 def terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,8 +6,10 @@ All texts, addresses and numbers here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -192,6 +194,18 @@ def test_labels_are_sent_to_the_texts(spark, monkeypatch, capsys):
     assert all(sorted(texts.collect()) == joined for texts in seen)
 
 
+def test_counting_terms_takes_little_memory():
+    """Texts of three million characters, which a task may get at once."""
+    texts = pa.array(["a river runs under the green stone " * 30] * 3_000)
+    tracemalloc.start()
+    try:
+        for held in toxicity._batches(texts):
+            toxicity.terms(held)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_word_model_knows_its_words(odd):
     found = {r.doc_id: r for r in ngrams.score(odd, ngrams.learn(odd.where("doc_id <> 102"))).collect()}
     assert (found[100].n_tokens, found[101].n_tokens, found[102].n_tokens) == (1, 1, 30_001)
